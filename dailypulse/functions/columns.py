@@ -101,7 +101,7 @@ def _two_decimals(x: Column, sign: Column) -> Column:
 
 def fmt_count(x: Column) -> Column:
     """A count as an integer, or n/a."""
-    return F.coalesce(F.format_string("%d", x.cast("long")), F.lit(NOT_AVAILABLE))
+    return F.when(x.isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.format_string("%d", x.cast("long")))
 
 
 def fmt_fixed2(x: Column, suffix: str = "") -> Column:

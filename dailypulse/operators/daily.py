@@ -322,6 +322,35 @@ def to_long(series: DataFrame, metrics: list[str]) -> DataFrame:
 FEED_METRICS = ["users_feed", "views", "likes", "ctr", "events", "posts", "lpu"]
 MESSAGE_METRICS = ["users_message", "messages", "mpu"]
 
+# Metrics of the feed report, in report order.
+FEED_REPORT_METRICS = ["users", "views", "likes", "ctr"]
+
+# Metrics of the app report, in report order, each read from its own series.
+APP_REPORT_METRICS = [
+    "users",
+    "new_users",
+    "users_feed",
+    "posts",
+    "views",
+    "likes",
+    "ctr",
+    "lpu",
+    "users_message",
+    "messages",
+    "mpu",
+]
+APP_FEED_METRICS = ["users_feed", "posts", "views", "likes", "ctr", "lpu"]
+
+
+def app_series_long(users_s, new_users_s, feed_s, message_s) -> DataFrame:
+    """The app-report metrics in long form, each from its own daily series."""
+    return (
+        to_long(users_s, ["users"])
+        .unionByName(to_long(new_users_s, ["new_users"]))
+        .unionByName(to_long(feed_s, APP_FEED_METRICS))
+        .unionByName(to_long(message_s, MESSAGE_METRICS))
+    )
+
 
 def daily_metrics_long(
     feed: DataFrame, messages: DataFrame, as_of, days: int = WINDOW_DAYS
