@@ -69,7 +69,7 @@ def feed_outputs(feed: DataFrame, pairs: DataFrame) -> dict[str, DataFrame]:
     """Changes, text and chart rows of the feed report for every pair, keyed by ``report, as_of``."""
     summary = materialize(H.feed_daily_summary_history(feed))
     long = D.to_long(summary, R.FEED_REPORT_METRICS)
-    changes = changes_for_dates(_report_dates(pairs), R.FEED_REPORT_METRICS, long)
+    changes = materialize(changes_for_dates(_report_dates(pairs), R.FEED_REPORT_METRICS, long))
     windowed = _window_rows(pairs).join(summary, "date")
     return {
         "changes": changes.drop("metric_order"),
@@ -103,8 +103,10 @@ def app_outputs(feed: DataFrame, messages: DataFrame, pairs: DataFrame) -> dict[
         "as_of", F.lit("new_users").alias("metric"), "date", F.col("new_users").cast("double").alias("value")
     )
     dates = _report_dates(pairs)
-    changes = changes_for_dates(dates, fixed_metrics, fixed_long).unionByName(
-        changes_for_dates(dates, ["new_users"], new_long, match_cols=("as_of",))
+    changes = materialize(
+        changes_for_dates(dates, fixed_metrics, fixed_long).unionByName(
+            changes_for_dates(dates, ["new_users"], new_long, match_cols=("as_of",))
+        )
     )
     events_h = D.events_from_series(feed_h, message_h)
     events = dates.join(events_h.select("date", F.col("events_app").alias("value")), "date", "left")
@@ -129,7 +131,7 @@ def _store_outputs(outputs: dict[str, DataFrame], store: str) -> None:
         rows = df.select(
             *data_cols, "report", F.date_sub("as_of", 1).alias("report_date")
         )
-        write_partitions(rows, os.path.join(store, kind))
+        write_partitions(rows, os.path.join(store, kind), one_file_each=True)
 
 
 def backfill_reports(

@@ -39,7 +39,7 @@ def mark_done(pairs: DataFrame, store: str) -> None:
     rows = pairs.select(
         "as_of", "report", F.date_sub("as_of", 1).alias("report_date")
     )
-    write_partitions(rows, os.path.join(store, DONE_TABLE))
+    write_partitions(rows, os.path.join(store, DONE_TABLE), one_file_each=True)
 
 
 def done_pairs(spark, store: str) -> DataFrame:

@@ -99,8 +99,18 @@ def stored_schema(df: DataFrame) -> T.StructType:
     )
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols=PARTITION_COLUMNS) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols=PARTITION_COLUMNS, one_file_each: bool = False
+) -> None:
+    """Write ``df`` replacing only the partitions it holds rows for.
+
+    ``one_file_each`` first gathers each partition's rows into one task, so a
+    partition is one file instead of one file per writing task. Use it only
+    where a partition's size is bounded, as a report date's output is; large
+    partitions (a day of raw events) keep the writers' own split.
+    """
+    if one_file_each:
+        df = df.repartition(*partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -130,6 +140,6 @@ def publish_report(
     rows = result.withColumn("report", F.lit(report)).withColumn(
         "report_date", F.lit(report_date)
     )
-    write_partitions(rows, path)
+    write_partitions(rows, path, one_file_each=True)
     stored = read_stored(result.sparkSession, path, stored_schema(result))
     return stored.where((F.col("report") == report) & (F.col("report_date") == F.lit(report_date)))
