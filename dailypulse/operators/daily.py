@@ -77,6 +77,21 @@ def feed_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
+def summary_from_feed_metrics(feed_series: DataFrame) -> DataFrame:
+    """The feed-report measures from the app-report feed series of the same rows.
+
+    ``users_feed``, ``views`` and ``likes`` are the same counts; only the CTR
+    is recomputed in the feed report's own order, ``likes / views * 100``.
+    """
+    return feed_series.select(
+        "date",
+        F.col("users_feed").alias("users"),
+        "views",
+        "likes",
+        (ratio(F.col("likes"), F.col("views")) * 100).alias("ctr"),
+    )
+
+
 def message_metrics(rows: DataFrame) -> DataFrame:
     """Messenger measures per date: senders, messages and messages per sender."""
     return (

@@ -97,7 +97,7 @@ def ingest_log(log: DataFrame, required: dict, table: str, out_dir: str) -> Data
     """
     require_columns(log, required, table)
     split = log.withColumn("outcome", ingest_outcome()).withColumn("event_date", event_date())
-    write_partitions(split, out_dir, ("outcome", "event_date"))
+    write_partitions(split, out_dir, ("outcome", "event_date"), bounded=False)
     stored = log.sparkSession.read.parquet(out_dir)
     return stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).orderBy("outcome")
 

@@ -65,9 +65,33 @@ def _report_dates(pairs: DataFrame) -> DataFrame:
     return pairs.select(*KEYS, F.date_sub("as_of", 1).alias("date"))
 
 
-def feed_outputs(feed: DataFrame, pairs: DataFrame) -> dict[str, DataFrame]:
+class History:
+    """Per-date series over the whole log, computed once and shared by both reports."""
+
+    def __init__(self, feed: DataFrame, messages: DataFrame):
+        self.feed, self.messages = feed, messages
+        self.feed_metrics = materialize(D.feed_metrics(feed.where(F.col("time").isNotNull())))
+
+    def app_series(self):
+        dated_feed = self.feed.where(F.col("time").isNotNull())
+        dated_messages = self.messages.where(F.col("time").isNotNull())
+        users = materialize(
+            D.distinct_users(D.user_dates(dated_feed).unionByName(D.user_dates(dated_messages)))
+        )
+        messages = materialize(D.message_metrics(dated_messages))
+        offsets = list(range(1, D.WINDOW_DAYS + 1))
+        by_offset = H.new_users_by_run_offset(self.feed, self.messages, offsets)
+        new_users = materialize(
+            by_offset.where(F.col("new_users") > 0).select(
+                F.date_add("date", F.col("offset")).alias("as_of"), "date", "new_users"
+            )
+        )
+        return users, messages, new_users
+
+
+def feed_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
     """Changes, text and chart rows of the feed report for every pair, keyed by ``report, as_of``."""
-    summary = materialize(H.feed_daily_summary_history(feed))
+    summary = D.summary_from_feed_metrics(history.feed_metrics)
     long = D.to_long(summary, R.FEED_REPORT_METRICS)
     changes = materialize(changes_for_dates(_report_dates(pairs), R.FEED_REPORT_METRICS, long))
     windowed = _window_rows(pairs).join(summary, "date")
@@ -78,21 +102,10 @@ def feed_outputs(feed: DataFrame, pairs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def app_outputs(feed: DataFrame, messages: DataFrame, pairs: DataFrame) -> dict[str, DataFrame]:
+def app_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
     """Changes, text and chart rows of the app report for every pair, keyed by ``report, as_of``."""
-    dated_feed = feed.where(F.col("time").isNotNull())
-    dated_messages = messages.where(F.col("time").isNotNull())
-    users_h = materialize(D.distinct_users(D.user_dates(dated_feed).unionByName(D.user_dates(dated_messages))))
-    feed_h = materialize(D.feed_metrics(dated_feed))
-    message_h = materialize(D.message_metrics(dated_messages))
-    offsets = list(range(1, D.WINDOW_DAYS + 1))
-    by_offset = H.new_users_by_run_offset(feed, messages, offsets)
-    new_users_runs = materialize(
-        by_offset.where(F.col("new_users") > 0).select(
-            F.date_add("date", F.col("offset")).alias("as_of"), "date", "new_users"
-        )
-    )
-
+    users_h, message_h, new_users_runs = history.app_series()
+    feed_h = history.feed_metrics
     fixed_metrics = [m for m in R.APP_REPORT_METRICS if m != "new_users"]
     fixed_long = (
         D.to_long(users_h, ["users"])
@@ -128,10 +141,8 @@ def app_outputs(feed: DataFrame, messages: DataFrame, pairs: DataFrame) -> dict[
 def _store_outputs(outputs: dict[str, DataFrame], store: str) -> None:
     for kind, df in outputs.items():
         data_cols = [c for c in df.columns if c not in KEYS]
-        rows = df.select(
-            *data_cols, "report", F.date_sub("as_of", 1).alias("report_date")
-        )
-        write_partitions(rows, os.path.join(store, kind), one_file_each=True)
+        rows = df.select(*data_cols, "report", F.date_sub("as_of", 1).alias("report_date"))
+        write_partitions(rows, os.path.join(store, kind))
 
 
 def backfill_reports(
@@ -140,7 +151,8 @@ def backfill_reports(
     """Build and store every requested report date; return ``report, as_of, report_date, text``.
 
     With ``resume``, pairs already fully stored are skipped; a pair stored only
-    in part has no completion marker and is rebuilt whole.
+    in part has no completion marker and is rebuilt whole. Both reports are
+    built from one pass over each log, and each output kind is one write.
     """
     spark = runs.sparkSession
     requested = runs.select(*KEYS).where(F.col("report").isin(*REPORTS)).distinct()
@@ -148,17 +160,24 @@ def backfill_reports(
     if resume:
         todo = requested.join(done_pairs(spark, store), list(KEYS), "left_anti")
     todo = materialize(todo)
-    for report in REPORTS:
-        pairs = todo.where(F.col("report") == report)
-        if pairs.isEmpty():
-            continue
-        outputs = feed_outputs(feed, pairs) if report == "feed" else app_outputs(feed, messages, pairs)
-        _store_outputs(outputs, store)
-        mark_done(pairs, store)
+    if not todo.isEmpty():
+        # The report names present: at most the two known reports.
+        present = {r.report for r in todo.select("report").distinct().collect()}
+        history = History(feed, messages)
+        parts = []
+        if "feed" in present:
+            parts.append(feed_outputs(history, todo.where(F.col("report") == "feed")))
+        if "app" in present:
+            parts.append(app_outputs(history, todo.where(F.col("report") == "app")))
+        merged = {kind: parts[0][kind] for kind in parts[0]}
+        for part in parts[1:]:
+            merged = {kind: merged[kind].unionByName(part[kind]) for kind in merged}
+        _store_outputs(merged, store)
+        mark_done(todo, store)
     text_schema = stored_schema(spark.createDataFrame([], "date date, text string"))
     texts = read_stored(spark, os.path.join(store, "text"), text_schema)
     return requested.join(
-        texts.select("report", F.date_add("report_date", 1).alias("as_of"), "report_date", "text"),
+        texts.select("report", F.date_add("report_date", 1).alias("as_of"), "text"),
         list(KEYS),
         "left",
     ).select("report", "as_of", F.date_sub("as_of", 1).alias("report_date"), "text")

@@ -100,19 +100,27 @@ def stored_schema(df: DataFrame) -> T.StructType:
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols=PARTITION_COLUMNS, one_file_each: bool = False
+    df: DataFrame, path: str, partition_cols=PARTITION_COLUMNS, bounded: bool = True
 ) -> None:
     """Write ``df`` replacing only the partitions it holds rows for.
 
-    ``one_file_each`` first gathers each partition's rows into one task, so a
-    partition is one file instead of one file per writing task. Use it only
-    where a partition's size is bounded, as a report date's output is; large
-    partitions (a day of raw events) keep the writers' own split.
+    Rows are first gathered by partition, so each partition is written by few
+    tasks into few files instead of one small file per input task.
+
+    * ``bounded`` partitions (a report date's output, a marker row) are
+      hash-partitioned over a fixed number of writers: one file per
+      partition, with many partitions written in parallel.
+    * Unbounded partitions (a day of raw events, possibly a third of all
+      rows) are rebalanced instead: adaptive execution splits a partition
+      above the advisory size over several tasks and merges small ones.
     """
-    if one_file_each:
-        df = df.repartition(*partition_cols)
+    if bounded:
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        gathered = df.repartition(writers, *partition_cols)
+    else:
+        gathered = df.hint("rebalance", *partition_cols)
     (
-        df.write.mode("overwrite")
+        gathered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -140,6 +148,6 @@ def publish_report(
     rows = result.withColumn("report", F.lit(report)).withColumn(
         "report_date", F.lit(report_date)
     )
-    write_partitions(rows, path, one_file_each=True)
+    write_partitions(rows, path)
     stored = read_stored(result.sparkSession, path, stored_schema(result))
     return stored.where((F.col("report") == report) & (F.col("report_date") == F.lit(report_date)))

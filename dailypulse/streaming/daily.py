@@ -58,7 +58,7 @@ def message_stream(folder: str, file_glob: str | None = None, max_files_per_trig
     return LogStream(folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str) -> str:
+def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str, bounded: bool = True) -> str:
     """Process everything available now, committing progress to ``state_dir/name``.
 
     Returns the folder holding one partition of results per micro-batch.
@@ -67,7 +67,7 @@ def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str) -> st
     out = os.path.join(state_dir, name, "batches")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out, ("batch_id",))
+        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out, ("batch_id",), bounded)
 
     query = (
         df.writeStream.outputMode(output_mode)
@@ -188,7 +188,8 @@ def stream_first_seen_users(
         .groupBy("user_id")
         .agg(F.min(event_date()).alias("first_date"))
     )
-    out = run_to_end(firsts, state_dir, "first_seen", "update")
+    # A micro-batch's updates grow with the users it touches, so they are rebalanced.
+    out = run_to_end(firsts, state_dir, "first_seen", "update", bounded=False)
     updates = _batches(spark, out, FIRST_SEEN_SCHEMA)
     return updates.groupBy("user_id").agg(F.min("first_date").alias("first_date"))
 
