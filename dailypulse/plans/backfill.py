@@ -32,7 +32,13 @@ from dailypulse.operators import history as H
 from dailypulse.operators.changes import changes_for_dates
 from dailypulse.plans import reports as R
 from dailypulse.plans.daily_reports import DONE_TABLE, done_pairs, mark_done
-from dailypulse.sources.store import materialize, read_stored, stored_schema, write_partitions
+from dailypulse.sources.store import (
+    materialize,
+    materialize_together,
+    read_stored,
+    stored_schema,
+    write_partitions,
+)
 
 KEYS = ("report", "as_of")
 REPORTS = ("feed", "app")
@@ -66,27 +72,27 @@ def _report_dates(pairs: DataFrame) -> DataFrame:
 
 
 class History:
-    """Per-date series over the whole log, computed once and shared by both reports."""
-
-    def __init__(self, feed: DataFrame, messages: DataFrame):
-        self.feed, self.messages = feed, messages
-        self.feed_metrics = materialize(D.feed_metrics(feed.where(F.col("time").isNotNull())))
-
-    def app_series(self):
-        dated_feed = self.feed.where(F.col("time").isNotNull())
-        dated_messages = self.messages.where(F.col("time").isNotNull())
-        users = materialize(
-            D.distinct_users(D.user_dates(dated_feed).unionByName(D.user_dates(dated_messages)))
-        )
-        messages = materialize(D.message_metrics(dated_messages))
-        offsets = list(range(1, D.WINDOW_DAYS + 1))
-        by_offset = H.new_users_by_run_offset(self.feed, self.messages, offsets)
-        new_users = materialize(
-            by_offset.where(F.col("new_users") > 0).select(
+    """Per-date series over the whole log, computed together once and shared by both reports."""
+
+    def __init__(self, feed: DataFrame, messages: DataFrame, with_app: bool):
+        dated_feed = feed.where(F.col("time").isNotNull())
+        dated_messages = messages.where(F.col("time").isNotNull())
+        frames = {"feed": D.feed_metrics(dated_feed)}
+        if with_app:
+            offsets = list(range(1, D.WINDOW_DAYS + 1))
+            by_offset = H.new_users_by_run_offset(feed, messages, offsets)
+            frames["users"] = D.distinct_users(
+                D.user_dates(dated_feed).unionByName(D.user_dates(dated_messages))
+            )
+            frames["message"] = D.message_metrics(dated_messages)
+            frames["new_users"] = by_offset.where(F.col("new_users") > 0).select(
                 F.date_add("date", F.col("offset")).alias("as_of"), "date", "new_users"
             )
-        )
-        return users, messages, new_users
+        shared = materialize_together(frames)
+        self.feed_metrics = shared["feed"]
+        self.users = shared.get("users")
+        self.messages = shared.get("message")
+        self.new_users = shared.get("new_users")
 
 
 def feed_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
@@ -104,7 +110,7 @@ def feed_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
 
 def app_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
     """Changes, text and chart rows of the app report for every pair, keyed by ``report, as_of``."""
-    users_h, message_h, new_users_runs = history.app_series()
+    users_h, message_h, new_users_runs = history.users, history.messages, history.new_users
     feed_h = history.feed_metrics
     fixed_metrics = [m for m in R.APP_REPORT_METRICS if m != "new_users"]
     fixed_long = (
@@ -163,7 +169,7 @@ def backfill_reports(
     if not todo.isEmpty():
         # The report names present: at most the two known reports.
         present = {r.report for r in todo.select("report").distinct().collect()}
-        history = History(feed, messages)
+        history = History(feed, messages, with_app="app" in present)
         parts = []
         if "feed" in present:
             parts.append(feed_outputs(history, todo.where(F.col("report") == "feed")))

@@ -20,7 +20,13 @@ from pyspark.sql import types as T
 from dailypulse.operators import daily as D
 from dailypulse.plans import reports as R
 from dailypulse.sources.logs import FEED_COLUMNS, MESSAGE_COLUMNS, require_columns
-from dailypulse.sources.store import materialize, publish_report, read_stored, write_partitions
+from dailypulse.sources.store import (
+    materialize,
+    materialize_together,
+    publish_report,
+    read_stored,
+    write_partitions,
+)
 
 OUTPUTS = ("changes", "text", "chart")
 RESULT_COLUMNS = ["report", "report_date", "output", "rows"]
@@ -87,7 +93,8 @@ def app_report_daily(feed: DataFrame, messages: DataFrame, as_of, store: str) ->
     """Compute and store the app report of run date ``as_of``; one row per stored output."""
     require_columns(feed, FEED_COLUMNS, "feed_actions")
     require_columns(messages, MESSAGE_COLUMNS, "message_actions")
-    users_s, new_users_s, feed_s, message_s = [materialize(s) for s in R.app_series(feed, messages, as_of)]
+    shared = materialize_together(dict(zip(("users", "new_users", "feed", "message"), R.app_series(feed, messages, as_of))))
+    users_s, new_users_s, feed_s, message_s = (shared[k] for k in ("users", "new_users", "feed", "message"))
     outputs = {
         "changes": R.app_changes_from_series(users_s, new_users_s, feed_s, message_s, as_of),
         "text": R.app_text_from_series(users_s, new_users_s, feed_s, message_s, as_of),

@@ -72,6 +72,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist().checkpoint(eager=True)
 
 
+def materialize_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize several small intermediates in one job and split them back.
+
+    Each frame's rows are packed into a struct column of its own and the
+    frames are unioned, so one plan computes them all -- their independent
+    scans and shuffles run as concurrent stages -- and one checkpoint holds
+    them. Column names and types come back unchanged.
+    """
+    names = list(frames)
+    branches = []
+    for name in names:
+        cols = [F.lit(name).alias("_frame")]
+        for other in names:
+            if other == name:
+                cols.append(F.struct(*[F.col(c) for c in frames[name].columns]).alias(other))
+            else:
+                cols.append(F.lit(None).cast(T.StructType(frames[other].schema.fields)).alias(other))
+        branches.append(frames[name].select(*cols))
+    packed = branches[0]
+    for branch in branches[1:]:
+        packed = packed.unionByName(branch)
+    packed = materialize(packed)
+    return {name: packed.where(F.col("_frame") == name).select(f"{name}.*") for name in names}
+
+
 # --- report store ---------------------------------------------------------
 
 PARTITION_COLUMNS = ("report", "report_date")
