@@ -280,7 +280,7 @@ def stream_first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_first_seen_users(spark, _feed_source(data_dir), _message_source(data_dir), state)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 
 PUBLISH_REPORT_SQL = f"""
 SELECT c.*, 'app' AS report, CAST(:as_of - 1 AS DATE) AS report_date

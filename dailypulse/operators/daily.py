@@ -12,7 +12,7 @@ tenth of all rows, or a promoted post -- therefore collapses to one row per
 task and date before anything moves, and the shuffle carries distinct pairs,
 never raw events.
 
-The reference SQL constants below state each result in DuckDB over the raw
+The ``*_SQL`` constants below state each result in DuckDB SQL over the raw
 tables, with ``:as_of`` standing for the run date; tests compare each function
 with its statement.
 """
@@ -449,7 +449,7 @@ def late_row_restatement(
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 
 FEED_DAILY_SUMMARY_SQL = """
 SELECT date, users, views, likes, likes / nullif(views, 0) * 100 AS ctr

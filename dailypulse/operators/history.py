@@ -194,7 +194,7 @@ def app_kpi_changes_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 
 FEED_DAILY_METRICS_HISTORY_SQL = """
 SELECT date, users_feed, views, likes,

@@ -115,7 +115,7 @@ def clean_log(spark, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/outcome={KEPT}")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 
 FEED_LOG_QUALITY_DAILY_SQL = """
 WITH g AS (

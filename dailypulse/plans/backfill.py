@@ -192,7 +192,7 @@ def backfill_reports(
 __all__ = ["DONE_TABLE", "backfill_reports", "report_run_requests"]
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 
 REPORT_RUN_REQUESTS_SQL = """
 SELECT report, as_of,

@@ -110,7 +110,7 @@ def daily_reports_entry(feed: DataFrame, messages: DataFrame, as_of, store: str)
     return feed_rows.unionByName(app_rows)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 # What a run stores: always 4 (feed) or 11 (app) change rows and one text row,
 # and one chart row per panel and day of the charted series.
 

@@ -255,7 +255,7 @@ __all__ = [
 ]
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 #
 # Built from the same content declarations as the Spark code; ``:as_of`` stands
 # for the run date.

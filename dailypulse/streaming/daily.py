@@ -194,7 +194,7 @@ def stream_first_seen_users(
     return updates.groupBy("user_id").agg(F.min("first_date").alias("first_date"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results as DuckDB SQL statements -------------------------------
 # Once every file is consumed, each stream equals a batch query over the table.
 
 STREAM_FEED_DAILY_SUMMARY_SQL = """

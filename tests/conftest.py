@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, test-data folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, test-data folders and DuckDB statements to compare with."""
 
 from __future__ import annotations
 

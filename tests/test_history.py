@@ -97,7 +97,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
     build, sql = CASES[name]

@@ -17,7 +17,7 @@ from fixtures import FEED_TYPE, feed_df, message_df, ts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quality_profiles_match_reference_sql(spark, folder):
+def test_quality_profiles_match_sql_statements(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     con = duck(data_dir)
     assert_same(Q.feed_log_quality_daily(read_feed(spark, data_dir, True)), con, Q.FEED_LOG_QUALITY_DAILY_SQL)
