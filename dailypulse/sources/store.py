@@ -31,9 +31,12 @@ LAYOUT_VERSION = "v1"
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set only when none is configured."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured and not context_dir:
+        spark.sparkContext.setCheckpointDir(configured)
+    if configured or context_dir:
+        return configured or context_dir
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} (or {WAREHOUSE_CONF}) to a shared folder before running jobs"
