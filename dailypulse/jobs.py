@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dailypulse.functions.columns import as_date
 from dailypulse.operators import approx, daily, history, quality
 from dailypulse.plans import backfill, daily_reports, reports
-from dailypulse.sources.logs import read_feed, read_messages, read_report_runs, table_path
+from dailypulse.sources.logs import (
+    GROUP_COLUMN,
+    read_feed,
+    read_messages,
+    read_report_runs,
+    require_columns,
+    table_path,
+)
 from dailypulse.sources.store import dataset_dir, publish_report as store_report
 from dailypulse.streaming import daily as streams
 
@@ -95,6 +102,11 @@ def post_daily_engagement(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return daily.post_daily_engagement(read_feed(spark, data_dir), run_date(spark, as_of))
 
 
+def exp_group_daily_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed = require_columns(read_feed(spark, data_dir), GROUP_COLUMN, "feed_actions")
+    return daily.exp_group_daily_metrics(feed, run_date(spark, as_of))
+
+
 def late_row_restatement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return daily.late_row_restatement(*_logs(spark, data_dir, True), run_date(spark, as_of))
 

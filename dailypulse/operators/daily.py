@@ -400,6 +400,27 @@ def post_daily_engagement(feed: DataFrame, as_of, days: int = WINDOW_DAYS) -> Da
     )
 
 
+def exp_group_daily_metrics(feed: DataFrame, as_of, days: int = WINDOW_DAYS) -> DataFrame:
+    """Feed DAU, views, likes and CTR per day of the window and A/B group (``exp_group``).
+
+    Rows are split by the group the acting user had when acting, so an
+    experiment's effect on the feed report's KPIs can be read next to the
+    report. The group is one of a handful of values: the shuffle is keyed by
+    ``(date, exp_group, user_id)`` pairs combined map-side, never by group alone.
+    """
+    rows = _in_window(feed, as_of, days)
+    return (
+        rows.groupBy(event_date().alias("date"), "exp_group")
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            count_action(VIEW).alias("views"),
+            count_action(LIKE).alias("likes"),
+        )
+        .withColumn("ctr", ratio(F.col("likes"), F.col("views")) * 100)
+        .orderBy("date", "exp_group")
+    )
+
+
 def _cond_count_distinct(cond: Column, col: str) -> Column:
     return F.count_distinct(F.when(cond, F.col(col)))
 
@@ -647,3 +668,17 @@ SELECT coalesce(f.date, m.date) AS date,
 FROM f FULL OUTER JOIN m ON f.date = m.date
 ORDER BY date
 """
+
+EXP_GROUP_DAILY_METRICS_SQL = """
+SELECT date, exp_group, users, views, likes, likes / nullif(views, 0) * 100 AS ctr
+FROM (
+  SELECT CAST(time AS DATE) AS date, exp_group,
+         count(DISTINCT user_id) AS users,
+         count(user_id) FILTER (WHERE action = 'view') AS views,
+         count(user_id) FILTER (WHERE action = 'like') AS likes
+  FROM feed_actions
+  WHERE CAST(time AS DATE) BETWEEN :as_of - 8 AND :as_of - 1
+  GROUP BY 1, 2
+) AS t
+ORDER BY date, exp_group
+"""

@@ -29,6 +29,8 @@ MESSAGE_COLUMNS = {
     "user_id": (T.LongType,),
     "time": EVENT_TIME_TYPES,
 }
+# The A/B group of the acting user, needed only by the per-group breakdown.
+GROUP_COLUMN = {"exp_group": (T.IntegerType, T.LongType)}
 # Arrival time, needed only by the data-quality and restatement jobs.
 RECEIVED_COLUMN = {"received_at": EVENT_TIME_TYPES}
 REPORT_RUNS_COLUMNS = {

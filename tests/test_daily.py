@@ -128,6 +128,7 @@ CASES = {
     "daily_metrics_long": (lambda f, m: D.daily_metrics_long(f, m, RUN), D.DAILY_METRICS_LONG_SQL),
     "post_daily_engagement": (lambda f, m: D.post_daily_engagement(f, RUN), D.POST_DAILY_ENGAGEMENT_SQL),
     "late_row_restatement": (lambda f, m: D.late_row_restatement(f, m, RUN), D.LATE_ROW_RESTATEMENT_SQL),
+    "exp_group_daily_metrics": (lambda f, m: D.exp_group_daily_metrics(f, RUN), D.EXP_GROUP_DAILY_METRICS_SQL),
 }
 
 
@@ -167,3 +168,14 @@ def test_rows_outside_the_lookback_change_nothing(spark, sf001):
     full = sorted(D.app_daily_new_users(feed, messages, RUN).collect())
     trimmed = sorted(D.app_daily_new_users(trimmed_feed, trimmed_messages, RUN).collect())
     assert full == trimmed
+
+
+def test_group_breakdown_adds_up_to_the_report(spark, sf001):
+    feed = read_feed(spark, sf001).select("user_id", "post_id", "action", "time", "exp_group")
+    groups = D.exp_group_daily_metrics(feed, RUN)
+    totals = {
+        r.date: (r.views, r.likes)
+        for r in groups.groupBy("date").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes")).collect()
+    }
+    summary = {r.date: (r.views, r.likes) for r in D.feed_daily_summary(feed, RUN).collect()}
+    assert totals == summary
