@@ -206,3 +206,20 @@ FROM report_runs
 GROUP BY report, as_of
 ORDER BY report, as_of
 """
+
+
+def _for_each_run(sql: str) -> str:
+    return sql.replace(":as_of", "p.as_of")
+
+
+# Every requested pair's text, each run's statement evaluated with its own run date.
+REPORT_BACKFILL_SQL = f"""
+WITH pairs AS (SELECT DISTINCT report, as_of FROM report_runs WHERE report IN ('feed', 'app'))
+SELECT p.report, p.as_of, CAST(p.as_of - 1 AS DATE) AS report_date, t.text
+FROM pairs AS p, LATERAL (
+  SELECT text FROM ({_for_each_run(R.FEED_REPORT_TEXT_SQL)}) AS feed_text WHERE p.report = 'feed'
+  UNION ALL
+  SELECT text FROM ({_for_each_run(R.APP_REPORT_TEXT_SQL)}) AS app_text WHERE p.report = 'app'
+) AS t
+ORDER BY p.report, p.as_of
+"""

@@ -101,9 +101,12 @@ def test_report_requests(spark, logs):
 
 
 def test_backfill_text_equals_single_runs(spark, logs):
+    from conftest import assert_same, duck
+
     feed, messages, runs = logs
     store = _store()
     result = B.backfill_reports(feed, messages, runs, store)
+    assert_same(result, duck(os.path.join(data_root(), "sf0.01")), B.REPORT_BACKFILL_SQL)
     rows = result.collect()
     pairs = {(r.report, r.as_of) for r in runs.select("report", "as_of").distinct().collect()}
     assert {(r.report, r.as_of) for r in rows} == pairs
