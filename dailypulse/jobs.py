@@ -46,9 +46,24 @@ def run_date(spark: SparkSession, as_of=None) -> dt.date:
     return as_date(configured) if configured else DEFAULT_AS_OF
 
 
+def _code_fingerprint(*modules) -> str:
+    """A short hash of the modules that decide what is stored.
+
+    Stored reports and stream state are kept per fingerprint, so a changed
+    report layout never resumes from copies written by other code, and a
+    changed streaming query never restarts from an incompatible checkpoint.
+    """
+    digest = hashlib.sha1()
+    for module in modules:
+        with open(module.__file__, "rb") as source:
+            digest.update(source.read())
+    return digest.hexdigest()[:10]
+
+
 def report_store(spark: SparkSession, data_dir: str) -> str:
-    """The report store of one input dataset."""
-    return dataset_dir(spark, data_dir, "reports")
+    """The report store of one input dataset and report layout."""
+    layout = _code_fingerprint(reports, daily_reports, backfill, daily)
+    return dataset_dir(spark, data_dir, f"reports-{layout}")
 
 
 def _logs(spark, data_dir, with_received=False):
@@ -255,7 +270,8 @@ def _stream_state(spark: SparkSession, data_dir: str, name: str, tables: tuple[s
         for path in sorted(glob.glob(table_path(data_dir, table))):
             st = os.stat(path)
             stamp.update(f"{path}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return os.path.join(dataset_dir(spark, data_dir, "streams"), name, stamp.hexdigest()[:12])
+    code = _code_fingerprint(streams)
+    return os.path.join(dataset_dir(spark, data_dir, f"streams-{code}"), name, stamp.hexdigest()[:12])
 
 
 def _feed_source(data_dir: str) -> streams.LogStream:
