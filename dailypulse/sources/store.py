@@ -81,7 +81,8 @@ def materialize_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Each frame's rows are packed into a struct column of its own and the
     frames are unioned, so one plan computes them all -- their independent
     scans and shuffles run as concurrent stages -- and one checkpoint holds
-    them. Column names and types come back unchanged.
+    them. Column names and types come back unchanged; columns may come back
+    nullable.
     """
     names = list(frames)
     branches = []
