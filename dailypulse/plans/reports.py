@@ -116,53 +116,74 @@ def app_series(feed: DataFrame, messages: DataFrame, as_of):
 # --- text -----------------------------------------------------------------
 
 
-def _fmt(kind: str, x: Column) -> Column:
-    if kind == "count":
-        return fmt_count(x)
-    if kind == "percent":
-        return fmt_fixed2(x, "%")
-    return fmt_fixed2(x)
-
-
-def _line(label: str, metric: str, kind: str, with_changes: bool) -> Column:
-    value = _fmt(kind, F.col(f"{metric}__value"))
-    if not with_changes:
-        return F.concat(F.lit(f"{label}: "), value)
-    return F.concat(
-        F.lit(f"{label}: "),
-        value,
-        F.lit(" ("),
-        fmt_signed_percent(F.col(f"{metric}__day")),
-        F.lit(") by day ago, ("),
-        fmt_signed_percent(F.col(f"{metric}__week")),
-        F.lit(") by week ago"),
+def _layout_table(spark, layout: dict) -> DataFrame:
+    """One row per report line: metric, position, label, number format and section header.
+
+    A section's header (after a blank line) is carried as a prefix of its first
+    line, so the lines alone rebuild the report.
+    """
+    entries = []
+    number = 0
+    for section, lines in layout["sections"]:
+        for i, (label, metric, kind, with_changes) in enumerate(lines):
+            prefix = f"\n{section}:\n" if section and i == 0 else ""
+            entries.append(
+                F.struct(
+                    F.lit(metric).alias("metric"),
+                    F.lit(number).alias("line_no"),
+                    F.lit(prefix + label + ": ").alias("lead"),
+                    F.lit(kind).alias("kind"),
+                    F.lit(with_changes).alias("with_changes"),
+                )
+            )
+            number += 1
+    return spark.range(1).select(F.inline(F.array(*entries)))
+
+
+def _formatted_value() -> Column:
+    kind, value = F.col("kind"), F.col("value")
+    return (
+        F.when(kind == "count", fmt_count(value))
+        .when(kind == "percent", fmt_fixed2(value, "%"))
+        .otherwise(fmt_fixed2(value))
     )
 
 
 def text_from_changes(changes: DataFrame, layout: dict, keys: tuple[str, ...] = ()) -> DataFrame:
     """One text row per ``(keys, date)`` from long change rows.
 
-    The rows of a report are gathered with conditional aggregation, one group
-    per report, so the text is built without collecting anything.
+    Each change row becomes its report line through one formatting
+    expression, chosen per row by the line's declared format; the lines of a
+    report (a fixed, small number) are then gathered in report order.
     """
-    metrics = [m for _, lines in layout["sections"] for _, m, _, _ in lines]
-    picked = []
-    for m in metrics:
-        is_m = F.col("metric") == m
-        picked += [
-            F.max(F.when(is_m, F.col("value"))).alias(f"{m}__value"),
-            F.max(F.when(is_m, F.col("day_change"))).alias(f"{m}__day"),
-            F.max(F.when(is_m, F.col("week_change"))).alias(f"{m}__week"),
-        ]
-    wide = changes.groupBy(*keys, "date").agg(*picked)
-    parts: list[Column] = [F.concat(F.lit(layout["title"] + " "), F.date_format("date", "yyyy-MM-dd"))]
-    for section, lines in layout["sections"]:
-        if section:
-            parts.append(F.lit(""))
-            parts.append(F.lit(section + ":"))
-        for label, metric, kind, with_changes in lines:
-            parts.append(_line(label, metric, kind, with_changes))
-    return wide.select(*keys, "date", F.concat_ws("\n", *parts).alias("text"))
+    spec = _layout_table(changes.sparkSession, layout)
+    changes_part = F.concat(
+        F.lit(" ("),
+        fmt_signed_percent(F.col("day_change")),
+        F.lit(") by day ago, ("),
+        fmt_signed_percent(F.col("week_change")),
+        F.lit(") by week ago"),
+    )
+    lines = changes.join(F.broadcast(spec), "metric").select(
+        *keys,
+        "date",
+        "line_no",
+        F.concat(
+            F.col("lead"),
+            _formatted_value(),
+            F.when(F.col("with_changes"), changes_part).otherwise(F.lit("")),
+        ).alias("line"),
+    )
+    gathered = lines.groupBy(*keys, "date").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")
+    )
+    text = F.concat(
+        F.lit(layout["title"] + " "),
+        F.date_format("date", "yyyy-MM-dd"),
+        F.lit("\n"),
+        F.array_join(F.col("lines.line"), "\n"),
+    )
+    return gathered.select(*keys, "date", text.alias("text"))
 
 
 def feed_text_from_changes(changes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
