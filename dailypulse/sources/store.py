@@ -67,12 +67,17 @@ def dataset_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate once and cut its lineage.
 
-    The result is cached and written to the reliable checkpoint folder, so
-    several outputs can share it and a lost executor does not recompute the
-    scans behind it.
+    The result is written to the reliable checkpoint folder, so several
+    outputs can share it, a lost executor does not recompute the scans behind
+    it, and no cached copy stays in executor memory afterwards.
     """
     checkpoint_dir(df.sparkSession)
-    return df.persist().checkpoint(eager=True)
+    cached = df.persist()
+    # The cache only spares recomputing the plan while the checkpoint is
+    # written; afterwards reads go to the checkpoint files, so it is released.
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
 
 
 def materialize_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
