@@ -125,3 +125,31 @@ def test_late_row_moves_first_date_back(spark):
     assert first == {1: dt.date(2024, 3, 20), 2: dt.date(2024, 4, 8)}
     counts = {r.date: (r.users, r.views, r.likes) for r in S.stream_feed_daily_summary(spark, feed, state).collect()}
     assert counts == {dt.date(2024, 4, 9): (1, 1, 0), dt.date(2024, 3, 20): (1, 0, 1)}
+
+
+def test_failed_batch_is_replayed_once(spark, monkeypatch):
+    source = os.path.join(data_root(), "sf0.001")
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "feed")
+    staged = _land(os.path.join(source, "feed_actions.parquet"), folder, 3)
+    _release(staged, 3)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    feed = S.feed_stream(folder, max_files_per_trigger=1)
+
+    real_write = S.write_partitions
+    calls = {"n": 0}
+
+    def failing_write(df, path, cols, bounded=True):
+        # The second micro-batch fails after its rows reached the sink once.
+        calls["n"] += 1
+        real_write(df, path, cols, bounded)
+        if calls["n"] == 2:
+            raise RuntimeError("simulated executor loss")
+
+    monkeypatch.setattr(S, "write_partitions", failing_write)
+    with pytest.raises(Exception):
+        S.stream_feed_daily_summary(spark, feed, state)
+    monkeypatch.setattr(S, "write_partitions", real_write)
+
+    summary = S.stream_feed_daily_summary(spark, feed, state)
+    want = H.feed_daily_summary_history(read_feed(spark, source)).select("date", "users", "views", "likes", "ctr")
+    assert rows_of(summary) == rows_of(want)
