@@ -22,6 +22,7 @@ A resumed backfill skips pairs with a marker and rebuilds the rest whole.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ from dailypulse.operators import history as H
 from dailypulse.operators.changes import changes_for_dates
 from dailypulse.plans import reports as R
 from dailypulse.plans.daily_reports import DONE_TABLE, done_pairs, mark_done
+from dailypulse.sources.logs import rows_in_days
 from dailypulse.sources.store import (
     materialize,
     materialize_together,
@@ -167,8 +169,22 @@ def backfill_reports(
         todo = requested.join(done_pairs(spark, store), list(KEYS), "left_anti")
     todo = materialize(todo)
     if not todo.isEmpty():
-        # The report names present: at most the two known reports.
-        present = {r.report for r in todo.select("report").distinct().collect()}
+        # One summary row: the report names present (at most the two known
+        # reports) and the first and last requested run dates.
+        span = todo.agg(
+            F.collect_set("report").alias("reports"),
+            F.min("as_of").alias("first"),
+            F.max("as_of").alias("last"),
+        ).first()
+        present = set(span.reports)
+        # Only events that some requested run reads: from the earliest run's
+        # lookback (or window, for feed reports alone) to the day before the
+        # latest run. The bounds are literals, so they reach the scan.
+        reach = D.LOOKBACK_DAYS if "app" in present else D.WINDOW_DAYS
+        first_day = span.first - dt.timedelta(days=reach)
+        last_day = span.last - dt.timedelta(days=1)
+        feed = rows_in_days(feed, first_day, last_day)
+        messages = rows_in_days(messages, first_day, last_day)
         history = History(feed, messages, with_app="app" in present)
         parts = []
         if "feed" in present:
