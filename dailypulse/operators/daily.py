@@ -431,7 +431,10 @@ def late_row_restatement(
     """Feed and message metrics per window day as the 11:00 run saw them and as the full log has them.
 
     ``_run`` columns count rows received before T 11:00, ``_all`` columns every
-    row. Both come from one scan per log with conditional aggregates.
+    row. The feed side aggregates per ``(date, user_id)`` first -- whether the
+    user had a row in time, and their view and like counts -- and then per
+    date, so both distinct-user counts come from one map-side-combined shuffle
+    instead of duplicating every row once per distinct count.
     """
     first, last = report_window(as_of, days)
     run = as_date(as_of)
@@ -441,13 +444,22 @@ def late_row_restatement(
     m_on_time = F.col("received_at") < at_hour(
         run, REPORT_HOUR, time_type_name(messages, "received_at")
     )
-    feed_part = f.groupBy(event_date().alias("date")).agg(
-        _cond_count_distinct(f_on_time, "user_id").alias("users_feed_run"),
-        F.count_distinct("user_id").alias("users_feed_all"),
-        F.count(F.when(f_on_time & (F.col("action") == VIEW), F.col("user_id"))).alias("views_run"),
-        count_action(VIEW).alias("views_all"),
-        F.count(F.when(f_on_time & (F.col("action") == LIKE), F.col("user_id"))).alias("likes_run"),
-        count_action(LIKE).alias("likes_all"),
+    is_view, is_like = F.col("action") == VIEW, F.col("action") == LIKE
+    per_user = f.groupBy(event_date().alias("date"), "user_id").agg(
+        F.max(f_on_time).alias("seen_on_time"),
+        F.count(F.when(f_on_time & is_view, F.lit(1))).alias("views_run"),
+        F.count(F.when(is_view, F.lit(1))).alias("views_all"),
+        F.count(F.when(f_on_time & is_like, F.lit(1))).alias("likes_run"),
+        F.count(F.when(is_like, F.lit(1))).alias("likes_all"),
+    )
+    known = F.col("user_id").isNotNull()
+    feed_part = per_user.groupBy("date").agg(
+        F.count(F.when(known & F.col("seen_on_time"), F.lit(1))).alias("users_feed_run"),
+        F.count("user_id").alias("users_feed_all"),
+        *[
+            F.sum(F.when(known, F.col(c)).otherwise(F.lit(0))).alias(c)
+            for c in ("views_run", "views_all", "likes_run", "likes_all")
+        ],
     )
     message_part = m.groupBy(event_date().alias("date")).agg(
         F.count(F.when(m_on_time, F.col("user_id"))).alias("messages_run"),
@@ -465,7 +477,7 @@ def late_row_restatement(
     ]
     return (
         feed_part.join(message_part, "date", "full")
-        .select("date", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in cols])
+        .select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
         .orderBy("date")
     )
 
