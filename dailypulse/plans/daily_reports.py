@@ -76,37 +76,57 @@ def _publish_all(outputs: dict[str, DataFrame], store: str, report: str, as_of)
     return _stored_counts(stored, report, as_of)
 
 
-def feed_report_daily(feed: DataFrame, as_of, store: str) -> DataFrame:
-    """Compute and store the feed report of run date ``as_of``; one row per stored output."""
-    require_columns(feed, FEED_COLUMNS, "feed_actions")
-    summary = materialize(D.feed_daily_summary(feed, as_of))
+def _feed_outputs(summary: DataFrame, as_of) -> dict[str, DataFrame]:
     changes = R.feed_changes_from_summary(summary, as_of)
-    outputs = {
+    return {
         "changes": changes,
         "text": R.feed_text_from_changes(changes),
         "chart": R.chart_series(summary, R.FEED_PANELS),
     }
-    return _publish_all(outputs, store, "feed", as_of)
 
 
-def app_report_daily(feed: DataFrame, messages: DataFrame, as_of, store: str) -> DataFrame:
-    """Compute and store the app report of run date ``as_of``; one row per stored output."""
-    require_columns(feed, FEED_COLUMNS, "feed_actions")
-    require_columns(messages, MESSAGE_COLUMNS, "message_actions")
-    shared = materialize_together(dict(zip(("users", "new_users", "feed", "message"), R.app_series(feed, messages, as_of))))
-    users_s, new_users_s, feed_s, message_s = (shared[k] for k in ("users", "new_users", "feed", "message"))
-    outputs = {
+def _app_series_once(feed: DataFrame, messages: DataFrame, as_of):
+    """The four daily series of the app report, computed together in one job."""
+    names = ("users", "new_users", "feed", "message")
+    shared = materialize_together(dict(zip(names, R.app_series(feed, messages, as_of))))
+    return tuple(shared[n] for n in names)
+
+
+def _app_outputs(users_s, new_users_s, feed_s, message_s, as_of) -> dict[str, DataFrame]:
+    return {
         "changes": R.app_changes_from_series(users_s, new_users_s, feed_s, message_s, as_of),
         "text": R.app_text_from_series(users_s, new_users_s, feed_s, message_s, as_of),
         "chart": R.app_chart_from_overview(D.overview_from_series(feed_s, message_s, new_users_s, users_s)),
     }
-    return _publish_all(outputs, store, "app", as_of)
+
+
+def feed_report_daily(feed: DataFrame, as_of, store: str) -> DataFrame:
+    """Compute and store the feed report of run date ``as_of``; one row per stored output."""
+    require_columns(feed, FEED_COLUMNS, "feed_actions")
+    summary = materialize(D.feed_daily_summary(feed, as_of))
+    return _publish_all(_feed_outputs(summary, as_of), store, "feed", as_of)
+
+
+def app_report_daily(feed: DataFrame, messages: DataFrame, as_of, store: str) -> DataFrame:
+    """Compute and store the app report of run date ``as_of``; one row per stored output."""
+    require_columns(feed, FEED_COLUMNS, "feed_actions")
+    require_columns(messages, MESSAGE_COLUMNS, "message_actions")
+    series = _app_series_once(feed, messages, as_of)
+    return _publish_all(_app_outputs(*series, as_of), store, "app", as_of)
 
 
 def daily_reports_entry(feed: DataFrame, messages: DataFrame, as_of, store: str) -> DataFrame:
-    """One scheduled day: the feed and the app report of ``as_of``, both stored, or an error."""
-    feed_rows = feed_report_daily(feed, as_of, store)
-    app_rows = app_report_daily(feed, messages, as_of, store)
+    """One scheduled day: the feed and the app report of ``as_of``, both stored, or an error.
+
+    The app report's daily feed series holds the feed report's measures too,
+    so both reports come from one computation of the four series.
+    """
+    require_columns(feed, FEED_COLUMNS, "feed_actions")
+    require_columns(messages, MESSAGE_COLUMNS, "message_actions")
+    users_s, new_users_s, feed_s, message_s = _app_series_once(feed, messages, as_of)
+    summary = D.summary_from_feed_metrics(feed_s)
+    feed_rows = _publish_all(_feed_outputs(summary, as_of), store, "feed", as_of)
+    app_rows = _publish_all(_app_outputs(users_s, new_users_s, feed_s, message_s, as_of), store, "app", as_of)
     return feed_rows.unionByName(app_rows)
 
 

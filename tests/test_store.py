@@ -79,6 +79,11 @@ def test_daily_reports_store_and_rerun(spark, logs):
     assert texts.count() == 3
     stored_text = texts.where((F.col("report") == "app") & (F.col("report_date") == F.lit(run - dt.timedelta(1))))
     assert stored_text.first().text == R.app_report_text(feed, messages, run).first().text
+    stored_feed = texts.where((F.col("report") == "feed") & (F.col("report_date") == F.lit(run - dt.timedelta(1))))
+    assert stored_feed.first().text == R.feed_report_text(feed, run).first().text
+    charts = _all_stored(spark, store, "chart", R.feed_chart_series(feed, run))
+    stored_chart = charts.where((F.col("report") == "feed") & (F.col("report_date") == F.lit(run - dt.timedelta(1))))
+    assert sorted(stored_chart.drop("report", "report_date").collect()) == sorted(R.feed_chart_series(feed, run).collect())
     assert {(r.report, r.as_of) for r in DR.done_pairs(spark, store).collect()} == {
         ("feed", run), ("app", run), ("feed", run - dt.timedelta(1))
     }
