@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dailypulse.functions.columns import LIKE, VIEW, count_action, event_date, ratio
 from dailypulse.operators import daily as D
-from dailypulse.operators.history import date_spine
+from dailypulse.operators.history import calendar_span
 
 LG_CONFIG_K = 14
 ROLLING_SPANS = {"dau_est": 1, "wau_est": 7, "mau_est": 30}
@@ -74,14 +74,15 @@ def approx_rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFra
         F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("age"), "date", "sketch"
     ).select(F.date_add("date", F.col("age")).alias("date"), "age", "sketch")
     merged = offered.groupBy("date").agg(
+        F.max(F.col("age") == 0).alias("active"),
         *[
             F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")), True).alias(name)
             for name, span in ROLLING_SPANS.items()
-        ]
+        ],
     )
-    spine = date_spine(sketches)
+    # Every day from the first to the last active one; days without sketches estimate 0.
     return (
-        spine.join(merged, "date", "left")
+        calendar_span(merged, F.col("active"))
         .select("date", *[_estimate(F.col(n)).alias(n) for n in ROLLING_SPANS])
         .orderBy("date")
     )

@@ -70,7 +70,9 @@ def changes_for_dates(
         F.col("date").alias("lookup_date"),
         F.col("value").cast("double").alias("value"),
     )
-    joined = lookups.join(values, [*match_cols, "metric", "lookup_date"], "left")
+    # The series holds one row per metric and calendar day (per run, for
+    # run-dependent series): bounded by the calendar, so it is broadcast.
+    joined = lookups.join(F.broadcast(values), [*match_cols, "metric", "lookup_date"], "left")
 
     def at(offset: int) -> Column:
         return F.max(F.when(F.col("offset") == offset, F.col("value")))

@@ -23,7 +23,7 @@ after it aggregates per date:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions.columns import event_date, ratio
@@ -129,15 +129,31 @@ def new_users_by_run_offset(
     )
 
 
-def date_spine(dates: DataFrame) -> DataFrame:
-    """Every calendar date from the first to the last date in ``dates``.
+def calendar_span(per_date: DataFrame, active: Column) -> DataFrame:
+    """Every calendar day from the first to the last row where ``active`` holds.
 
-    The spine is as long as the calendar span of the data, independent of the
-    number of events.
+    ``per_date`` has at most one row per date. Days it lacks are added with
+    NULL in its other columns: each row expands into itself and the empty days
+    up to the next row. The ordered windows run over one row per calendar day,
+    so their single partition is bounded by the calendar span, and
+    ``per_date`` is read once.
     """
-    bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("date")).where(
-        F.col("date").isNotNull()
+    values = [c for c in per_date.columns if c != "date"]
+    ordered = Window.orderBy("date")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = per_date.select(
+        "*",
+        F.lead("date").over(ordered).alias("_next"),
+        F.min(F.when(active, F.col("date"))).over(whole).alias("_first"),
+        F.max(F.when(active, F.col("date"))).over(whole).alias("_last"),
+    )
+    expanded = marked.select(
+        "*",
+        F.explode(F.sequence("date", F.coalesce(F.date_sub("_next", 1), F.col("date")))).alias("_day"),
+    )
+    own = F.col("_day") == F.col("date")
+    return expanded.where(F.col("_day").between(F.col("_first"), F.col("_last"))).select(
+        F.col("_day").alias("date"), *[F.when(own, F.col(c)).alias(c) for c in values]
     )
 
 
@@ -148,26 +164,32 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     the running sum runs over one row per calendar date.
     """
     days = active_days(feed, messages)
-    steps = [F.struct(F.col("date").alias("at"), *[F.lit(1).alias(n) for n in ROLLING_WINDOWS])]
+    steps = [
+        F.struct(
+            F.col("date").alias("at"),
+            F.lit(1).alias("active"),
+            *[F.lit(1).alias(n) for n in ROLLING_WINDOWS],
+        )
+    ]
     for name, width in ROLLING_WINDOWS.items():
         end = F.date_add("date", width)
         stop = F.when(F.col("next_date").isNull(), end).otherwise(F.least("next_date", end))
         steps.append(
             F.struct(
                 stop.alias("at"),
+                F.lit(0).alias("active"),
                 *[F.lit(-1 if n == name else 0).alias(n) for n in ROLLING_WINDOWS],
             )
         )
     per_day = (
         days.select(F.inline(F.array(*steps)))
         .groupBy(F.col("at").alias("date"))
-        .agg(*[F.sum(n).alias(n) for n in ROLLING_WINDOWS])
+        .agg(F.sum("active").alias("active"), *[F.sum(n).alias(n) for n in ROLLING_WINDOWS])
     )
-    spine = date_spine(days)
-    # One row per calendar date: the running sum is a single ordered pass over
-    # the span of the data, not over events.
+    # One row per calendar date from the first to the last active day; the
+    # running sum is a single ordered pass over that span, not over events.
+    filled = calendar_span(per_day, F.col("active") > 0)
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = spine.join(per_day, "date", "left")
     out = filled.select(
         "date",
         *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).cast("long").alias(n) for n in ROLLING_WINDOWS],
