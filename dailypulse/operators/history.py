@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from dailypulse.functions.columns import event_date, ratio
 from dailypulse.operators import daily as D
 from dailypulse.operators.changes import changes_for_dates
+from dailypulse.sources.store import materialize_together
 
 NEW_USER_GAP_DAYS = 90
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -199,8 +200,12 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def app_series_long_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The eleven app-report metrics for every date, each from its own history series."""
-    return D.app_series_long(
-        app_daily_active_users_history(feed, messages),
+    return D.app_series_long(*_app_history_series(feed, messages))
+
+
+def _app_history_series(feed: DataFrame, messages: DataFrame):
+    return (
+        D.distinct_users(D.user_dates(_dated(feed)).unionByName(D.user_dates(_dated(messages)))),
         app_daily_new_users_history(feed, messages),
         D.feed_metrics(_dated(feed)),
         D.message_metrics(_dated(messages)),
@@ -208,9 +213,15 @@ def app_series_long_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def app_kpi_changes_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Value, day-ago and week-ago change of the eleven app metrics for every active date."""
-    series = app_series_long_history(feed, messages)
-    dates = app_daily_active_users_history(feed, messages).select("date")
+    """Value, day-ago and week-ago change of the eleven app metrics for every active date.
+
+    The four per-date series are computed together once (one row per date
+    each) and read twice: as the dates to report and as the values to compare.
+    """
+    names = ("users", "new_users", "feed", "message")
+    shared = materialize_together(dict(zip(names, _app_history_series(feed, messages))))
+    series = D.app_series_long(*(shared[n] for n in names))
+    dates = shared["users"].select("date")
     return changes_for_dates(dates, D.APP_REPORT_METRICS, series).select(
         "date", "metric", "value", "day_change", "week_change"
     )
