@@ -25,6 +25,7 @@ from dailypulse.operators import approx, daily, history, quality
 from dailypulse.plans import backfill, daily_reports, reports
 from dailypulse.sources.logs import (
     GROUP_COLUMN,
+    SEGMENT_COLUMNS,
     read_feed,
     read_messages,
     read_report_runs,
@@ -122,6 +123,13 @@ def exp_group_daily_metrics(spark: SparkSession, data_dir: str, as_of=None) -> D
     return daily.exp_group_daily_metrics(feed, run_date(spark, as_of))
 
 
+def segment_daily_active_users(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, messages = _logs(spark, data_dir)
+    require_columns(feed, SEGMENT_COLUMNS, "feed_actions")
+    require_columns(messages, SEGMENT_COLUMNS, "message_actions")
+    return daily.segment_daily_active_users(feed, messages, run_date(spark, as_of))
+
+
 def late_row_restatement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return daily.late_row_restatement(*_logs(spark, data_dir, True), run_date(spark, as_of))
 

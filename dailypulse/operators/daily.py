@@ -421,6 +421,27 @@ def exp_group_daily_metrics(feed: DataFrame, as_of, days: int = WINDOW_DAYS) ->
     )
 
 
+def segment_daily_active_users(
+    feed: DataFrame, messages: DataFrame, as_of, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """App-wide distinct users per day of the window, platform (``os``) and channel (``source``).
+
+    Segments come from the profile copied on each row, so a user seen with
+    two segments on one day counts in both. Distinct pairs are combined
+    map-side per (date, os, source, user) before the shuffle.
+    """
+    first, last = report_window(as_of, days)
+    cols = [event_date().alias("date"), "os", "source", "user_id"]
+    both = rows_in_days(feed, first, last).select(*cols).unionByName(
+        rows_in_days(messages, first, last).select(*cols)
+    )
+    return (
+        both.groupBy("date", "os", "source")
+        .agg(F.count_distinct("user_id").alias("users"))
+        .orderBy("date", "os", "source")
+    )
+
+
 def _cond_count_distinct(cond: Column, col: str) -> Column:
     return F.count_distinct(F.when(cond, F.col(col)))
 
@@ -694,3 +715,16 @@ FROM (
 ) AS t
 ORDER BY date, exp_group
 """
+
+SEGMENT_DAILY_ACTIVE_USERS_SQL = """
+SELECT date, os, source, count(DISTINCT user_id) AS users
+FROM (
+  SELECT CAST(time AS DATE) AS date, os, source, user_id FROM feed_actions
+  WHERE CAST(time AS DATE) BETWEEN :as_of - 8 AND :as_of - 1
+  UNION ALL
+  SELECT CAST(time AS DATE) AS date, os, source, user_id FROM message_actions
+  WHERE CAST(time AS DATE) BETWEEN :as_of - 8 AND :as_of - 1
+) AS t
+GROUP BY date, os, source
+ORDER BY date, os, source
+"""

@@ -31,6 +31,8 @@ MESSAGE_COLUMNS = {
 }
 # The A/B group of the acting user, needed only by the per-group breakdown.
 GROUP_COLUMN = {"exp_group": (T.IntegerType, T.LongType)}
+# Platform and acquisition channel of the acting user, needed only by the segment breakdown.
+SEGMENT_COLUMNS = {"os": (T.StringType,), "source": (T.StringType,)}
 # Arrival time, needed only by the data-quality and restatement jobs.
 RECEIVED_COLUMN = {"received_at": EVENT_TIME_TYPES}
 REPORT_RUNS_COLUMNS = {

@@ -129,6 +129,10 @@ CASES = {
     "post_daily_engagement": (lambda f, m: D.post_daily_engagement(f, RUN), D.POST_DAILY_ENGAGEMENT_SQL),
     "late_row_restatement": (lambda f, m: D.late_row_restatement(f, m, RUN), D.LATE_ROW_RESTATEMENT_SQL),
     "exp_group_daily_metrics": (lambda f, m: D.exp_group_daily_metrics(f, RUN), D.EXP_GROUP_DAILY_METRICS_SQL),
+    "segment_daily_active_users": (
+        lambda f, m: D.segment_daily_active_users(f, m, RUN),
+        D.SEGMENT_DAILY_ACTIVE_USERS_SQL,
+    ),
 }
 
 
@@ -179,3 +183,15 @@ def test_group_breakdown_adds_up_to_the_report(spark, sf001):
     }
     summary = {r.date: (r.views, r.likes) for r in D.feed_daily_summary(feed, RUN).collect()}
     assert totals == summary
+
+
+def test_segments_bound_the_daily_users(spark, odd_dir):
+    feed, messages = read_feed(spark, odd_dir), read_messages(spark, odd_dir)
+    segments = D.segment_daily_active_users(feed, messages, RUN)
+    per_day = {
+        r.date: (r.most, r.total)
+        for r in segments.groupBy("date").agg(F.max("users").alias("most"), F.sum("users").alias("total")).collect()
+    }
+    for r in D.app_daily_active_users(feed, messages, RUN).collect():
+        most, total = per_day[r.date]
+        assert most <= r.users <= total
