@@ -8,8 +8,8 @@ therefore gives NULL, never the value of another day as a row-offset ``lag``
 would.
 
 The lookup is an equi-join on ``(metric, date)`` against the series, which
-holds one row per metric and calendar day; the report dates are expanded to
-three lookups each with ``inline`` rather than a cross join.
+holds one row per metric and calendar day; each report date is expanded to
+its metric and offset lookups with ``inline`` rather than a cross join.
 """
 
 from __future__ import annotations
@@ -25,9 +25,18 @@ CHANGE_COLUMNS = ["date", "metric", "value", "day_change", "week_change"]
 CURRENT, DAY_AGO, WEEK_AGO = 0, 1, 7
 
 
-def _metric_structs(metrics: list[str]) -> Column:
+def _lookup_structs(metrics: list[str]) -> Column:
+    """One struct per metric and compared offset, in report order."""
     return F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.lit(i).alias("metric_order")) for i, m in enumerate(metrics)]
+        *[
+            F.struct(
+                F.lit(m).alias("metric"),
+                F.lit(i).alias("metric_order"),
+                F.lit(offset).alias("offset"),
+            )
+            for i, m in enumerate(metrics)
+            for offset in (CURRENT, DAY_AGO, WEEK_AGO)
+        ]
     )
 
 
@@ -52,17 +61,9 @@ def changes_for_dates(
     has no value, so a single run always states every metric.
     """
     keys = [c for c in report_dates.columns if c != "date"]
-    lookups = report_dates.select(
-        *keys,
-        F.col("date"),
-        F.inline(_metric_structs(metrics)),
-    ).select(
-        *keys,
-        "date",
-        "metric",
-        "metric_order",
-        F.explode(F.array(*[F.lit(o) for o in (CURRENT, DAY_AGO, WEEK_AGO)])).alias("offset"),
-    ).withColumn("lookup_date", F.date_sub(F.col("date"), F.col("offset")))
+    lookups = report_dates.select(*keys, "date", F.inline(_lookup_structs(metrics))).withColumn(
+        "lookup_date", F.date_sub(F.col("date"), F.col("offset"))
+    )
 
     values = series.select(
         *match_cols,

@@ -328,10 +328,21 @@ def daily_user_activity(
 
 
 def to_long(series: DataFrame, metrics: list[str]) -> DataFrame:
-    """``metric, date, value`` rows of a daily series; values widen to double."""
+    """``metric, date, value`` rows of a daily series; values widen to double, NULLs stay."""
     return series.select(
-        "date", *[F.col(m).cast("double").alias(m) for m in metrics]
-    ).unpivot("date", metrics, "metric", "value").select("metric", "date", "value")
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m).alias("metric"),
+                        F.col("date").alias("date"),
+                        F.col(m).cast("double").alias("value"),
+                    )
+                    for m in metrics
+                ]
+            )
+        )
+    )
 
 
 FEED_METRICS = ["users_feed", "views", "likes", "ctr", "events", "posts", "lpu"]
