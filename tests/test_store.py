@@ -164,3 +164,35 @@ def test_backfill_on_edge_rows(spark):
     assert got[("app", AS_OF)] == R.app_report_text(feed, messages, AS_OF).first().text
     assert got[("feed", AS_OF.replace(day=6))] == R.feed_report_text(feed, AS_OF.replace(day=6)).first().text
     assert len(got) == 3
+
+
+def test_failed_daily_run_then_rerun_equals_clean_run(spark, logs, monkeypatch):
+    feed, messages, _ = logs
+    run = dt.date(2025, 5, 20)
+    clean, broken = _store(), _store()
+    DR.daily_reports_entry(feed, messages, run, clean)
+
+    real_publish = DR.publish_report
+
+    def failing_publish(df, store, report, as_of, kind=None):
+        if report == "app" and kind == "text":
+            raise RuntimeError("simulated failure while storing")
+        return real_publish(df, store, report, as_of, kind)
+
+    monkeypatch.setattr(DR, "publish_report", failing_publish)
+    with pytest.raises(RuntimeError):
+        DR.daily_reports_entry(feed, messages, run, broken)
+    # The failed day is not marked as stored, so a resuming backfill would rebuild it.
+    assert ("app", run) not in {(r.report, r.as_of) for r in DR.done_pairs(spark, broken).collect()}
+    monkeypatch.setattr(DR, "publish_report", real_publish)
+    DR.daily_reports_entry(feed, messages, run, broken)
+
+    likes = {
+        "changes": R.app_kpi_changes(feed, messages, run),
+        "text": R.app_report_text(feed, messages, run),
+        "chart": R.app_chart_series(feed, messages, run),
+    }
+    for kind, like in likes.items():
+        a = sorted(_all_stored(spark, clean, kind, like).collect())
+        b = sorted(_all_stored(spark, broken, kind, like).collect())
+        assert a == b, kind
