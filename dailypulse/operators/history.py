@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailypulse.functions.columns import event_date, ratio
+from dailypulse.functions.columns import ratio
 from dailypulse.operators import daily as D
 from dailypulse.operators.changes import changes_for_dates
 from dailypulse.sources.store import materialize_together

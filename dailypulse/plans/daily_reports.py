@@ -28,8 +28,6 @@ from dailypulse.sources.store import (
     write_partitions,
 )
 
-OUTPUTS = ("changes", "text", "chart")
-RESULT_COLUMNS = ["report", "report_date", "output", "rows"]
 DONE_TABLE = "_done"
 DONE_SCHEMA = T.StructType(
     [

@@ -23,7 +23,7 @@ from dailypulse.functions.columns import (
     fmt_signed_percent,
 )
 from dailypulse.operators import daily as D
-from dailypulse.operators.changes import CHANGE_COLUMNS, changes_for_dates, period_changes, single_date
+from dailypulse.operators.changes import CHANGE_COLUMNS, period_changes, single_date
 
 # --- report content -------------------------------------------------------
 
@@ -269,7 +269,6 @@ __all__ = [
     "app_chart_series",
     "app_kpi_changes",
     "app_report_text",
-    "changes_for_dates",
     "feed_chart_series",
     "feed_kpi_changes",
     "feed_report_text",
