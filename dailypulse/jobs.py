@@ -191,6 +191,10 @@ def app_kpi_changes_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.app_kpi_changes_history(*_logs(spark, data_dir))
 
 
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_retention_cohorts(*_logs(spark, data_dir))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rolling_active_users(*_logs(spark, data_dir))
 

@@ -198,6 +198,43 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return out.withColumn("stickiness", ratio(F.col("dau"), F.col("mau"))).orderBy("date")
 
 
+def weekly_retention_cohorts(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Share of each weekly cohort of new users still active in each later week.
+
+    A user's cohort is the week (Monday to Sunday) of their first activity in
+    either log over the whole data; a cohort week counts as active in week
+    ``w`` with at least one row that week. Built from distinct user-weeks with
+    the cohort attached by a window per user, which holds one row per week of
+    activity, then counted per (cohort, week); only pairs with active users
+    have a row, so week 0 always has retention 1.
+    """
+    weeks = (
+        D.user_dates(_dated(feed))
+        .unionByName(D.user_dates(_dated(messages)))
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", F.date_trunc("week", F.col("date")).cast("date").alias("week"))
+        .distinct()
+    )
+    with_cohort = weeks.select(
+        "week", F.min("week").over(Window.partitionBy("user_id")).alias("cohort_week")
+    )
+    active = with_cohort.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    cohort = Window.partitionBy("cohort_week")
+    return (
+        active.select(
+            "cohort_week",
+            "week",
+            (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"),
+            F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users")))
+            .over(cohort)
+            .alias("cohort_users"),
+            "active_users",
+        )
+        .withColumn("retention", ratio(F.col("active_users"), F.col("cohort_users")))
+        .orderBy("cohort_week", "week")
+    )
+
+
 def app_series_long_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The eleven app-report metrics for every date, each from its own history series."""
     return D.app_series_long(*_app_history_series(feed, messages))
@@ -336,3 +373,19 @@ LEFT JOIN l AS d ON d.metric = m.metric AND d.date = u.date - 1
 LEFT JOIN l AS w ON w.metric = m.metric AND w.date = u.date - 7
 ORDER BY u.date, m.metric
 """
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH ud AS ({_USER_DAYS_SQL}),
+uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM ud),
+c AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY user_id),
+a AS (
+  SELECT c.cohort_week, uw.week, count(*) AS active_users
+  FROM uw JOIN c ON uw.user_id = c.user_id
+  GROUP BY c.cohort_week, uw.week
+)
+SELECT a.cohort_week, a.week, CAST((a.week - a.cohort_week) / 7 AS INTEGER) AS weeks_after,
+       s.active_users AS cohort_users, a.active_users,
+       a.active_users / nullif(s.active_users, 0) AS retention
+FROM a JOIN a AS s ON s.cohort_week = a.cohort_week AND s.week = a.cohort_week
+ORDER BY a.cohort_week, a.week
+"""

@@ -92,6 +92,7 @@ CASES = {
     "app_daily_new_users_history": (lambda f, m: H.app_daily_new_users_history(f, m), H.APP_DAILY_NEW_USERS_HISTORY_SQL),
     "app_kpi_changes_history": (lambda f, m: H.app_kpi_changes_history(f, m), H.APP_KPI_CHANGES_HISTORY_SQL),
     "rolling_active_users": (lambda f, m: H.rolling_active_users(f, m), H.ROLLING_ACTIVE_USERS_SQL),
+    "weekly_retention_cohorts": (lambda f, m: H.weekly_retention_cohorts(f, m), H.WEEKLY_RETENTION_COHORTS_SQL),
 }
 
 
@@ -102,3 +103,25 @@ def test_matches_sql_statement(spark, name, folder):
     feed, messages = read_feed(spark, data_dir), read_messages(spark, data_dir)
     build, sql = CASES[name]
     assert_same(build(feed, messages), duck(data_dir), sql)
+
+
+def test_retention_cohorts_on_built_rows(spark):
+    # User 1 starts in the week of 2024-03-04 and returns two weeks later; user 2
+    # starts the same week in messages only; user 3 starts a week later.
+    feed_rows = [
+        (1, 1, "view", "2024-03-04 10:00:00"),
+        (1, 1, "view", "2024-03-06 10:00:00"),
+        (1, 2, "like", "2024-03-20 10:00:00"),
+        (3, 2, "share", "2024-03-11 09:00:00"),
+        (None, 2, "view", "2024-03-25 09:00:00"),
+    ]
+    message_rows = [(2, "2024-03-10 23:59:59")]
+    got = {
+        (r.cohort_week.isoformat(), r.week.isoformat()): (r.weeks_after, r.cohort_users, r.active_users, r.retention)
+        for r in H.weekly_retention_cohorts(feed_df(spark, feed_rows), message_df(spark, message_rows)).collect()
+    }
+    assert got == {
+        ("2024-03-04", "2024-03-04"): (0, 2, 2, 1.0),
+        ("2024-03-04", "2024-03-18"): (2, 2, 1, 0.5),
+        ("2024-03-11", "2024-03-11"): (0, 1, 1, 1.0),
+    }
