@@ -195,3 +195,28 @@ def test_segments_bound_the_daily_users(spark, odd_dir):
     for r in D.app_daily_active_users(feed, messages, RUN).collect():
         most, total = per_day[r.date]
         assert most <= r.users <= total
+
+
+def test_restatement_cutoff_is_exclusive_at_eleven(spark):
+    from fixtures import FEED_TYPE, MESSAGE_TYPE, ts
+
+    run = "2024-04-10"
+    feed = spark.createDataFrame(
+        [
+            (1, 1, "view", ts("2024-04-09 10:00:00"), ts("2024-04-10 10:59:59")),  # before the run
+            (2, 1, "view", ts("2024-04-09 10:00:00"), ts("2024-04-10 11:00:00")),  # exactly at 11:00: late
+            (2, 1, "like", ts("2024-04-08 10:00:00"), ts("2024-04-20 08:00:00")),  # weeks late
+            (None, 1, "view", ts("2024-04-09 11:00:00"), ts("2024-04-09 11:00:00")),  # no user: no view
+        ],
+        FEED_TYPE,
+    )
+    messages = spark.createDataFrame(
+        [(3, 1, ts("2024-04-02 09:00:00"), ts("2024-04-02 09:00:01"))], MESSAGE_TYPE
+    )
+    got = {r.date.isoformat(): r for r in D.late_row_restatement(feed, messages, run).collect()}
+    assert sorted(got) == ["2024-04-02", "2024-04-08", "2024-04-09"]
+    d9 = got["2024-04-09"]
+    assert (d9.users_feed_run, d9.users_feed_all, d9.views_run, d9.views_all) == (1, 2, 1, 2)
+    d8 = got["2024-04-08"]
+    assert (d8.likes_run, d8.likes_all, d8.messages_all) == (0, 1, 0)
+    assert (got["2024-04-02"].messages_run, got["2024-04-02"].users_feed_all) == (1, 0)

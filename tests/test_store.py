@@ -196,3 +196,23 @@ def test_failed_daily_run_then_rerun_equals_clean_run(spark, logs, monkeypatch):
         a = sorted(_all_stored(spark, clean, kind, like).collect())
         b = sorted(_all_stored(spark, broken, kind, like).collect())
         assert a == b, kind
+
+
+def test_request_history_breaks_ties_by_run_id(spark):
+    at = dt.datetime(2025, 3, 1, 11, 0)
+    runs = spark.createDataFrame(
+        [
+            (10, "app", dt.date(2025, 3, 1), at, 1, "schedule"),
+            (12, "app", dt.date(2025, 3, 1), at, 1, "manual"),  # same time, larger id: the latest
+            (11, "app", dt.date(2025, 3, 1), at - dt.timedelta(minutes=5), 1, "schedule"),
+            (13, "feed", dt.date(2025, 3, 1), at, 2, "schedule"),  # a second attempt counts as retried
+            (14, "feed", dt.date(2025, 3, 2), at, 1, "backfill"),
+        ],
+        "run_id long, report string, as_of date, requested_at timestamp_ntz, attempt int, trigger string",
+    )
+    got = {(r.report, r.as_of.isoformat()): r for r in B.report_run_requests(runs).collect()}
+    app = got[("app", "2025-03-01")]
+    assert (app.requests, app.last_run_id, app.max_attempt, app.retried) == (3, 12, 1, False)
+    assert app.first_requested_at == at - dt.timedelta(minutes=5) and app.last_requested_at == at
+    assert got[("feed", "2025-03-01")].retried is True
+    assert got[("feed", "2025-03-02")].retried is False
