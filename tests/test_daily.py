@@ -220,3 +220,14 @@ def test_restatement_cutoff_is_exclusive_at_eleven(spark):
     d8 = got["2024-04-08"]
     assert (d8.likes_run, d8.likes_all, d8.messages_all) == (0, 1, 0)
     assert (got["2024-04-02"].messages_run, got["2024-04-02"].users_feed_all) == (1, 0)
+
+
+def test_long_series_keep_null_values(edge):
+    feed, messages = edge
+    rows = {(r.metric, r.date.day): r.value for r in D.daily_metrics_long(feed, messages, AS_OF).collect()}
+    # 04-05 has a like but no views: its CTR row is kept with a NULL value.
+    assert ("ctr", 5) in rows and rows[("ctr", 5)] is None
+    assert rows[("likes", 5)] == 1.0
+    # A series without a row for a date gives no row; the other series keep theirs.
+    assert ("new_users", 5) not in rows and ("messages", 5) not in rows and ("users", 5) in rows
+    assert rows[("events_app", 9)] == 7.0 and ("events_app", 5) not in rows
