@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dailypulse.sources.store import checkpoint_dir
 
 #: Texts are handled in slices of about this many bytes, whatever the batch size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Bits of a membership filter and of one of its rows.
 FILTER_BITS = 1 << 26
