@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -18,6 +18,16 @@ REMEMBERED_WORDS = 1 << 20
 CALL_WORDS = 2000
 
 
+#: Marks that are tokens of their own after a letter.
+MARKS = ".,;:!?%&*$#|()[]"
+
+
+def without_marks(word: str) -> str:
+    """The word up to its closing marks, if a letter comes before them; else the whole word."""
+    stem = word.rstrip(MARKS)
+    return stem if stem and stem[-1].isalpha() else word
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -34,6 +44,31 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def byte_table() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in order for the
+    characters from U+0100 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+#: From the character of each byte's number to the one that stands for the byte.
+BYTE_LETTERS = {byte: character for character, byte in byte_table().items()}
+
+
+def _bare(tokenizer):
+    """The same model for words in lower case, already written in the letters of its vocabulary."""
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
 class WordEncoder:
     """Encodes with a tokenizer that drops white space, so a text's ids are its words' ids.
 
@@ -45,6 +80,7 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
+        self.bare = _bare(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -53,7 +89,16 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = {word for words in split for word in words} - self.known.keys()
-        self._learn(new)
+        # Most new words are known ones in capitals or before a mark.
+        stems = {word: without_marks(word) for word in new}
+        stems = {word: s.lower() if s.isascii() else s for word, s in stems.items()}
+        marks = {word: word[len(stem) :] for word, stem in stems.items()}
+        unknown = {*stems.values(), *marks.values()} - self.known.keys() - {""}
+        plain = {w for w in unknown if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
+        self._learn(self.bare, {w.encode().decode("latin-1").translate(BYTE_LETTERS): w for w in plain})
+        self._learn(self.tokenizer, {w: w for w in unknown - plain})
+        self.known[""] = b""
+        self.known |= {word: self.known[stems[word]] + self.known[marks[word]] for word in new}
         packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             if not split[i] and text:
@@ -61,27 +106,17 @@ class WordEncoder:
                 packed[i] = np.array(ids, "<u2").tobytes()
         return packed
 
-    def _learn(self, words: Iterable[str]) -> None:
-        words = iter(words)
-        while part := list(islice(words, CALL_WORDS)):
-            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+    def _learn(self, tokenizer, words: dict[str, str]) -> None:
+        """Remember the ids of words, given by the form that the tokenizer gets to read."""
+        forms = iter(words)
+        while part := list(islice(forms, CALL_WORDS)):
+            encoded = tokenizer.encode(" ".join(part), add_special_tokens=False)
             lengths = np.fromiter(map(len, part), np.int64, len(part)) + 1
             begins = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
             cuts = np.searchsorted(begins, np.cumsum(lengths) - lengths).tolist()
             ids = np.array(encoded.ids, "<u2").tobytes()
-            for word, a, b in zip(part, cuts, [*cuts[1:], len(begins)], strict=True):
-                self.known[word] = ids[2 * a : 2 * b]
-
-
-def byte_table() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable Latin-1 characters stand for themselves, the other bytes in order for the
-    characters from U+0100 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+            for form, a, b in zip(part, cuts, [*cuts[1:], len(begins)], strict=True):
+                self.known[words[form]] = ids[2 * a : 2 * b]
 
 
 class ByteEncoder:
@@ -113,10 +148,14 @@ class ByteEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         new = {piece for pieces in split for piece in pieces} - self.known.keys()
-        self._learn([piece for piece in new if piece[:1] == " "])
-        for piece in new:
+        stems = {piece: without_marks(piece) for piece in new}
+        marks = {piece: piece[len(stem) :] for piece, stem in stems.items()}
+        unknown = {*stems.values(), *marks.values()} - self.known.keys()
+        self._learn([piece for piece in unknown if piece[:1] == " "])
+        for piece in unknown:
             if piece[:1] != " ":
                 self.known[piece] = self._whole(piece)
+        self.known |= {piece: self.known[stems[piece]] + self.known[marks[piece]] for piece in new}
         packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         return [self._whole(texts[i]) if o else packed[i] for i, o in enumerate(odd)]
 
