@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm.common import id_and_text, map_texts, read_table, saved
+from dailypulse.llm.common import id_and_text, map_texts, read_table, saved, text_slices
 
 #: Entities: mail addresses, access keys, named secrets, IP addresses, payment cards, phone numbers
 #: and names after a title.
@@ -173,6 +173,28 @@ def collisions(docs: DataFrame, secret: bytes) -> DataFrame:
     )
 
 
+def distinct_key(docs: DataFrame, secret: str) -> bytes:
+    """The first key derived from ``secret`` under which no two entities of ``docs`` collide."""
+    turn = 0
+    while not saved(collisions(docs, key := f"{secret}/{turn}".encode())).isEmpty():
+        turn += 1
+    return key
+
+
+def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
+    """``docs`` with all columns, personal data in ``text`` replaced; null texts stay null."""
+    key = distinct_key(id_and_text(docs), secret)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            column = part.column("text")
+            texts = [t if t is None else replace_entities(t, key)[0] for t in column.to_pylist()]
+            at = part.schema.get_field_index("text")
+            yield part.set_column(at, part.schema.field(at), pa.array(texts, column.type))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def replace_private_data(
     docs: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -184,9 +206,7 @@ def replace_private_data(
     entities, so keep it.
     """
     texts = id_and_text(docs, id_col, text_col)
-    turn = 0
-    while not saved(collisions(texts, key := f"{secret}/{turn}".encode())).isEmpty():
-        turn += 1
+    key = distinct_key(texts, secret)
 
     def replace(batch: pa.RecordBatch) -> pa.RecordBatch:
         done = [replace_entities(text, key) for text in batch.column("text").to_pylist()]

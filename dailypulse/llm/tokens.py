@@ -88,12 +88,13 @@ class WordEncoder:
         split = [[] if self.ODD_SPACE.search(text) else text.split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = {word for words in split for word in words} - self.known.keys()
+        known = self.known
+        new = {word for words in split for word in words if word not in known}
         # Most new words are known ones in capitals or before a mark.
         stems = {word: without_marks(word) for word in new}
         stems = {word: s.lower() if s.isascii() else s for word, s in stems.items()}
         marks = {word: word[len(stem) :] for word, stem in stems.items()}
-        unknown = {*stems.values(), *marks.values()} - self.known.keys() - {""}
+        unknown = {w for w in (*stems.values(), *marks.values()) if w and w not in known}
         plain = {w for w in unknown if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
         self._learn(self.bare, {w.encode().decode("latin-1").translate(BYTE_LETTERS): w for w in plain})
         self._learn(self.tokenizer, {w: w for w in unknown - plain})
@@ -125,9 +126,7 @@ class ByteEncoder:
     Ids are kept as little-endian unsigned 16-bit numbers, which the vocabulary must fit.
     """
 
-    CUT = re.compile(r"(?= \S)")
-    #: White space to Python that is text to the tokenizer, or the other way round.
-    ODD_SPACE = re.compile("[\x1c-\x1f]")
+    CUT = re.compile(r"(?= [^\s\x1c-\x1f])")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
@@ -143,21 +142,24 @@ class ByteEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
-        odd = [bool(self.ODD_SPACE.search(text)) for text in texts]
-        split = [[] if o else self.CUT.split(text) for o, text in zip(odd, texts, strict=True)]
+        split = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = {piece for pieces in split for piece in pieces} - self.known.keys()
+        known = self.known
+        new = {piece for pieces in split for piece in pieces if piece not in known}
         stems = {piece: without_marks(piece) for piece in new}
         marks = {piece: piece[len(stem) :] for piece, stem in stems.items()}
-        unknown = {*stems.values(), *marks.values()} - self.known.keys()
+        unknown = {p for p in (*stems.values(), *marks.values()) if p not in known}
         self._learn([piece for piece in unknown if piece[:1] == " "])
         for piece in unknown:
             if piece[:1] != " ":
                 self.known[piece] = self._whole(piece)
         self.known |= {piece: self.known[stems[piece]] + self.known[marks[piece]] for piece in new}
-        packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-        return [self._whole(texts[i]) if o else packed[i] for i, o in enumerate(odd)]
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+    def split(self, text: str) -> list[str]:
+        """The text in pieces that no token spans."""
+        return self.CUT.split(text)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()

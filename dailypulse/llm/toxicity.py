@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm.common import id_and_text, map_texts, read_table, saved
+from dailypulse.llm.common import id_and_text, map_texts, read_table, saved, text_slices
 
 #: Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
@@ -275,6 +275,18 @@ def score_texts(
     )
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below ``THRESHOLD``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = part.column("text").to_pylist()
+            scores = model.score(np.array([model.evidence(text or "") for text in texts]))
+            yield part.filter(pa.array(scores < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document's label is kept for testing: a quarter of the ids, by their checksum."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
