@@ -20,8 +20,8 @@ from dailypulse.llm.common import byte_view, id_and_text, map_texts, read_table
 
 #: Strings of this many bytes count as repeated.
 SPAN_BYTES = 50
-#: A string's anchor is the least hash of its 16-byte substrings; equal strings have equal anchors.
-ANCHOR_BYTES = 16
+#: A string's anchor is the least hash of its 24-byte substrings; equal strings have equal anchors.
+ANCHOR_BYTES = 24
 WINDOW = SPAN_BYTES - ANCHOR_BYTES + 1
 #: Bits of the filter of repeated anchors, 16 MB whatever the data.
 FILTER_BITS = 1 << 27
@@ -29,14 +29,17 @@ FILTER_BITS = 1 << 27
 SORTED_SYMBOLS = 1 << 18
 MEMORY_SYMBOLS = 1 << 26
 
+#: Stands before a string's first byte.
+START = 0xFF
+
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def _column(size: int, kind: type) -> np.ndarray:
+def _column(size: int) -> np.ndarray:
     """A column of the transform; large ones are files that go when they are no longer used."""
     if size <= MEMORY_SYMBOLS:
-        return np.zeros(size, kind)
-    return np.memmap(tempfile.TemporaryFile(), kind, "w+", shape=(size,))
+        return np.zeros(size, np.uint8)
+    return np.memmap(tempfile.TemporaryFile(), np.uint8, "w+", shape=(size,))
 
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -55,19 +58,19 @@ def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
 def transform(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of strings and each suffix's common prefix with the last one.
 
-    Symbols are bytes plus one; 0 marks a string's start. The first rows are the empty suffixes.
+    Symbols are bytes of UTF-8, which has no ``START``. The first rows are the empty suffixes.
     """
     n = len(ends) - 1
     left = np.diff(ends) - 1  # symbols before the one taken in last
-    symbols, prefixes = _column(n, np.uint16), _column(n, np.uint8)
-    symbols[:] = data[ends[1:] - 1].astype(np.uint16) + 1
+    symbols, prefixes = _column(n), _column(n)
+    symbols[:] = data[ends[1:] - 1]
     strings = rows = np.arange(n)
     while len(strings):
-        order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
+        order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != START)]
         added = np.zeros(len(symbols), bool)
         added[rows] = True
         added = added[order]
-        new_symbols, new_prefixes = (_column(n + len(order), c.dtype) for c in (symbols, prefixes))
+        new_symbols, new_prefixes = _column(n + len(order)), _column(n + len(order))
         new_symbols[:n] = symbols[:n]
         new_symbols[n:][~added] = symbols[n:]
         new_prefixes[n:][~added] = prefixes[n:]
@@ -76,7 +79,8 @@ def transform(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
         strings = strings[by_row][np.searchsorted(rows[by_row], order[at])]
         more = left[strings] > 0
         before = ends[strings] + left[strings] - 1
-        new_symbols[n + at[more]] = data[before[more]].astype(np.uint16) + 1
+        new_symbols[n + at] = START
+        new_symbols[n + at[more]] = data[before[more]]
         left[strings] -= 1
         # Only new suffixes and those after them have another neighbour than before.
         changed = np.union1d(at, at + 1)
@@ -97,7 +101,7 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> n
     """Which places of ``data`` start a string of ``SPAN_BYTES`` that a smaller owner also has."""
     n = len(owners)
     symbols, prefixes = transform(data, ends)
-    order = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
+    order = np.argsort(symbols, kind="stable")[: np.count_nonzero(symbols != START)]
     following = np.full(len(symbols), -1)
     following[order] = n + np.arange(len(order))
     place = np.full(len(symbols), -1)
@@ -130,8 +134,8 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     raw = np.ascontiguousarray(data)
     words = np.ndarray((len(raw) - 7,), "<u8", raw, strides=(1,)).copy()
-    least = _mix(_mix(words[:-8] * _FACTORS[0]) + words[8:])
-    for step in (1, 2, 4, 8, 16, WINDOW - 32):
+    least = _mix(_mix(_mix(words[:-16] * _FACTORS[0]) + words[8:-8]) + words[16:])
+    for step in (1, 2, 4, 8, WINDOW - 16):
         least = np.minimum(least[:-step], least[step:])
     inside = np.zeros(n + 1, np.int64)
     long = np.diff(ends) >= SPAN_BYTES
@@ -166,15 +170,37 @@ def _sort_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        data, ends = byte_view(table["content"].chunk(0))
-        owners, begin = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        found = repeated_starts(data, ends, owners)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], found, [0]])))
-        low, high = edges[::2], edges[1::2]
-        # No string starts in the last bytes of a row, so a run of places lies in one row.
-        row = np.searchsorted(ends, low, side="right") - 1
-        shift = begin[row] - ends[row]
-        return _spans(owners[row], low + shift, high + shift + SPAN_BYTES - 1)
+        coded = table["content"].chunk(0).dictionary_encode()
+        code, owners = coded.indices.to_numpy(), table["doc_id"].to_numpy()
+        begin = table["start"].to_numpy()
+        data, ends = byte_view(coded.dictionary)
+        sizes = np.diff(ends)
+        least = np.full(len(sizes), np.iinfo(np.int64).max)
+        np.minimum.at(least, code, owners)
+        copy = owners > least[code]
+        # Strings can share a part only with others of their anchor.
+        anchor = np.empty(len(sizes), np.int64)
+        anchor[code] = table["anchor"].to_numpy()
+        _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+        mixed = np.flatnonzero(members[group] > 1)
+        out = [(owners[copy], begin[copy], begin[copy] + sizes[code[copy]])]
+        if len(mixed):
+            part, part_ends = byte_view(_binary(data, ends[mixed], sizes[mixed]))
+            found = repeated_starts(part, part_ends, least[mixed])
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], found, [0]])))
+            low, high = edges[::2], edges[1::2]
+            # No shared part starts in a string's last bytes, so a run of places lies in one string.
+            string = np.searchsorted(part_ends, low, side="right") - 1
+            low, high = low - part_ends[string], high - part_ends[string] + SPAN_BYTES - 1
+            rows = np.flatnonzero(~copy)
+            rows = rows[np.argsort(code[rows], kind="stable")]
+            first = np.searchsorted(code[rows], mixed[string])
+            times = np.searchsorted(code[rows], mixed[string], side="right") - first
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row = rows[np.repeat(first, times) + nth]
+            shift = begin[row]
+            out.append((owners[row], shift + np.repeat(low, times), shift + np.repeat(high, times)))
+        return _spans(*(np.concatenate(columns) for columns in zip(*out, strict=True)))
 
     waiting: list[pa.RecordBatch] = []
     symbols = 0
