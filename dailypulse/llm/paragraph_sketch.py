@@ -1,8 +1,9 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of paragraphs.
 
-All of it is Spark expressions. A sketch is a row of cells, each the XOR of the digests hashed to it
-and the XOR of their checksums. Subtracting two sketches leaves the digests that only one text has;
-a cell with one digest gives it away, and taking it out of its other cells uncovers more.
+All of it is Spark expressions. A sketch is a row of cells, each the XOR of the digests hashed to it.
+Half of a digest is a checksum of the other half. Subtracting two sketches leaves the digests that
+only one text has; a cell with one digest shows by its checksum, and taking the digest out of its
+other cells uncovers more.
 """
 
 from __future__ import annotations
@@ -28,7 +29,15 @@ def paragraph_digests(text: Column) -> Column:
     """The distinct digests of a text's paragraphs; null and blank texts have none."""
     words = rf"(?:[^\s]+[ \t]*){{1,{PARAGRAPH_WORDS}}}"
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(words), F.lit(0))
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(F.rtrim(p))))
+    return F.array_distinct(
+        F.transform(found, lambda p: _checked(F.shiftrightunsigned(F.xxhash64(F.rtrim(p)), 32)))
+    )
+
+
+def _checked(half: Column) -> Column:
+    """A 32-bit number with its checksum behind it."""
+    check = F.xxhash64(half).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftleft(half, 32).bitwiseOR(check)
 
 
 def _xor(values: Column) -> Column:
@@ -41,7 +50,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _sketch(digests: Column) -> Column:
-    """Cells of digests, then cells of checksums. Checksums go to their digests' cells."""
+    """The digests of each cell, XORed."""
     places = F.array(
         *[
             F.struct(F.lit(40 + 4 * row).alias("shift"), F.lit(cell).cast("long").alias("cell"))
@@ -59,17 +68,7 @@ def _sketch(digests: Column) -> Column:
             == place["cell"],
         )
 
-    cells = F.transform(
-        places,
-        lambda place: _with(
-            members(place),
-            lambda m: F.array(_xor(m), _xor(F.transform(m, lambda d: F.xxhash64(d)))),
-        ),
-    )
-    return _with(
-        cells,
-        lambda c: F.concat(F.transform(c, lambda x: x[0]), F.transform(c, lambda x: x[1])),
-    )
+    return F.transform(places, lambda place: _xor(members(place)))
 
 
 def fingerprint(digests: Column) -> Column:
@@ -81,7 +80,7 @@ def fingerprint(digests: Column) -> Column:
 def _read_cells(printed: Column) -> Column:
     """The cells of a printed fingerprint."""
     return F.transform(
-        F.slice(F.split(printed, r"\."), 2, 2 * ROWS * ROW_CELLS),
+        F.slice(F.split(printed, r"\."), 2, ROWS * ROW_CELLS),
         lambda c: F.conv(c, 16, -10).cast("long"),
     )
 
@@ -92,18 +91,15 @@ def _subtract(a: Column, b: Column) -> Column:
 
 def _peel(cells: Column) -> Column:
     """How many digests a subtracted sketch holds, or null if they can't all be recovered."""
-    half = ROWS * ROW_CELLS
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
 
     def single(state: Column) -> Column:
-        pairs = F.arrays_zip(
-            F.slice(state["cells"], 1, half).alias("digest"),
-            F.slice(state["cells"], half + 1, half).alias("check"),
-        )
-        alone = F.filter(
-            pairs, lambda p: (p["digest"] != 0) & (F.xxhash64(p["digest"]) == p["check"])
+        return F.array_distinct(
+            F.filter(
+                state["cells"],
+                lambda c: (c != 0) & (_checked(F.shiftrightunsigned(c, 32)) == c),
+            )
         )
-        return F.array_distinct(F.transform(alone, lambda p: p["digest"]))
 
     def step(state: Column, _: Column) -> Column:
         # The one-element array names the recovered digests, so they are found once.
