@@ -1,41 +1 @@
 """Column expressions: event dates, guarded ratios, relative changes and number formats."""
-
-from dailypulse.functions.columns import (
-    LIKE,
-    NOT_AVAILABLE,
-    REPORT_HOUR,
-    VIEW,
-    as_date,
-    at_hour,
-    count_action,
-    date_lit,
-    event_date,
-    fmt_count,
-    fmt_fixed2,
-    fmt_signed_percent,
-    midnight,
-    next_day_report_time,
-    ratio,
-    relative_change,
-    time_between_days,
-)
-
-__all__ = [
-    "LIKE",
-    "NOT_AVAILABLE",
-    "REPORT_HOUR",
-    "VIEW",
-    "as_date",
-    "at_hour",
-    "count_action",
-    "date_lit",
-    "event_date",
-    "fmt_count",
-    "fmt_fixed2",
-    "fmt_signed_percent",
-    "midnight",
-    "next_day_report_time",
-    "ratio",
-    "relative_change",
-    "time_between_days",
-]

@@ -14,7 +14,6 @@ and without that ``DEFAULT_AS_OF``. No job reads a clock.
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import hashlib
 import os
 
@@ -32,6 +31,7 @@ from dailypulse.sources.logs import (
     require_columns,
     table_path,
 )
+from dailypulse.sources.paths import file_stamp, qualified
 from dailypulse.sources.store import dataset_dir, publish_report as store_report
 from dailypulse.streaming import daily as streams
 
@@ -47,24 +47,15 @@ def run_date(spark: SparkSession, as_of=None) -> dt.date:
     return as_date(configured) if configured else DEFAULT_AS_OF
 
 
-def _code_fingerprint(*modules) -> str:
-    """A short hash of the modules that decide what is stored.
-
-    Stored reports and stream state are kept per fingerprint, so a changed
-    report layout never resumes from copies written by other code, and a
-    changed streaming query never restarts from an incompatible checkpoint.
-    """
-    digest = hashlib.sha1()
-    for module in modules:
-        with open(module.__file__, "rb") as source:
-            digest.update(source.read())
-    return digest.hexdigest()[:10]
+# Raised by hand when stored reports or the state of streams change in form or meaning,
+# so that neither resumes from what an older version left.
+REPORTS_VERSION = 2
+STREAMS_VERSION = 2
 
 
 def report_store(spark: SparkSession, data_dir: str) -> str:
     """The report store of one input dataset and report layout."""
-    layout = _code_fingerprint(reports, daily_reports, backfill, daily)
-    return dataset_dir(spark, data_dir, f"reports-{layout}")
+    return dataset_dir(spark, data_dir, f"reports-{REPORTS_VERSION}")
 
 
 def _logs(spark, data_dir, with_received=False):
@@ -212,12 +203,12 @@ def message_log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(dataset_dir(spark, data_dir, "clean"), "feed_actions")
-    return quality.feed_actions_ingest(spark.read.parquet(table_path(data_dir, "feed_actions")), out)
+    return quality.feed_actions_ingest(spark.read.parquet(table_path(spark, data_dir, "feed_actions")), out)
 
 
 def message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(dataset_dir(spark, data_dir, "clean"), "message_actions")
-    return quality.message_actions_ingest(spark.read.parquet(table_path(data_dir, "message_actions")), out)
+    return quality.message_actions_ingest(spark.read.parquet(table_path(spark, data_dir, "message_actions")), out)
 
 
 # --- approximate -------------------------------------------------------------
@@ -276,48 +267,51 @@ def report_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_state(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> str:
-    """Stream state keyed by the source files, so changed inputs never resume old state."""
+    """Where a stream keeps its progress.
+
+    A folder of files keeps its state as files arrive, so a restart reads only the new ones. A
+    table in a single file has a new state for each content, as it can't grow.
+    """
     stamp = hashlib.sha1()
     for table in tables:
-        for path in sorted(glob.glob(table_path(data_dir, table))):
-            st = os.stat(path)
-            stamp.update(f"{path}:{st.st_size}:{st.st_mtime_ns}".encode())
-    code = _code_fingerprint(streams)
-    return os.path.join(dataset_dir(spark, data_dir, f"streams-{code}"), name, stamp.hexdigest()[:12])
+        path = table_path(spark, data_dir, table)
+        stamp.update(f"{qualified(spark, path)}:{file_stamp(spark, path)}".encode())
+    state = dataset_dir(spark, data_dir, f"streams-{STREAMS_VERSION}")
+    return os.path.join(state, name, stamp.hexdigest()[:12])
 
 
-def _feed_source(data_dir: str) -> streams.LogStream:
-    path = table_path(data_dir, "feed_actions")
-    if os.path.isfile(path):
+def _feed_source(spark: SparkSession, data_dir: str) -> streams.LogStream:
+    path = table_path(spark, data_dir, "feed_actions")
+    if file_stamp(spark, path):
         return streams.feed_stream(os.path.dirname(path), os.path.basename(path))
     return streams.feed_stream(path)
 
 
-def _message_source(data_dir: str) -> streams.LogStream:
-    path = table_path(data_dir, "message_actions")
-    if os.path.isfile(path):
+def _message_source(spark: SparkSession, data_dir: str) -> streams.LogStream:
+    path = table_path(spark, data_dir, "message_actions")
+    if file_stamp(spark, path):
         return streams.message_stream(os.path.dirname(path), os.path.basename(path))
     return streams.message_stream(path)
 
 
 def stream_feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _stream_state(spark, data_dir, "feed_daily_summary", ("feed_actions",))
-    return streams.stream_feed_daily_summary(spark, _feed_source(data_dir), state)
+    return streams.stream_feed_daily_summary(spark, _feed_source(spark, data_dir), state)
 
 
 def stream_message_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _stream_state(spark, data_dir, "message_daily_metrics", ("message_actions",))
-    return streams.stream_message_daily_metrics(spark, _message_source(data_dir), state)
+    return streams.stream_message_daily_metrics(spark, _message_source(spark, data_dir), state)
 
 
 def stream_app_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _stream_state(spark, data_dir, "app_daily_active_users", ("feed_actions", "message_actions"))
-    return streams.stream_app_daily_active_users(spark, _feed_source(data_dir), _message_source(data_dir), state)
+    return streams.stream_app_daily_active_users(spark, _feed_source(spark, data_dir), _message_source(spark, data_dir), state)
 
 
 def stream_first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _stream_state(spark, data_dir, "first_seen_users", ("feed_actions", "message_actions"))
-    return streams.stream_first_seen_users(spark, _feed_source(data_dir), _message_source(data_dir), state)
+    return streams.stream_first_seen_users(spark, _feed_source(spark, data_dir), _message_source(spark, data_dir), state)
 
 
 # --- the same results as DuckDB SQL statements -------------------------------

@@ -92,12 +92,12 @@ def ingest_log(log: DataFrame, required: dict, table: str, out_dir: str) -> Data
     ``outcome=kept`` is the clean log, readable on its own with ``event_date``
     as a partition column, so date filters prune whole folders. Quarantined
     rows keep their reason as the ``outcome`` folder. Rows are written as they
-    came: nothing is trimmed, fixed or deduplicated. Only the partitions this
-    run writes are replaced, so a rerun replaces its own output.
+    came: nothing is trimmed, fixed or deduplicated. A rerun replaces the whole
+    output, so the log must hold all rows wanted, not only new arrivals.
     """
     require_columns(log, required, table)
     split = log.withColumn("outcome", ingest_outcome()).withColumn("event_date", event_date())
-    write_partitions(split, out_dir, ("outcome", "event_date"), bounded=False)
+    write_partitions(split, out_dir, ("outcome", "event_date"), bounded=False, replace_all=True)
     stored = log.sparkSession.read.parquet(out_dir)
     return stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).orderBy("outcome")
 
@@ -115,6 +115,11 @@ def clean_log(spark, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/outcome={KEPT}")
 
 
+def dated_log(spark, out_dir: str) -> DataFrame:
+    """All rows of an ingested log that have a time, for daily reports: posts count without a user."""
+    return spark.read.parquet(out_dir).where(F.col("outcome") != "null_time").drop("outcome")
+
+
 # --- the same results as DuckDB SQL statements -------------------------------
 
 FEED_LOG_QUALITY_DAILY_SQL = """

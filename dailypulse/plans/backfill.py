@@ -32,7 +32,7 @@ from dailypulse.operators import daily as D
 from dailypulse.operators import history as H
 from dailypulse.operators.changes import changes_for_dates
 from dailypulse.plans import reports as R
-from dailypulse.plans.daily_reports import DONE_TABLE, done_pairs, mark_done
+from dailypulse.plans.daily_reports import DONE_TABLE, done_pairs, mark_done, mark_started
 from dailypulse.sources.logs import rows_in_days
 from dailypulse.sources.store import (
     materialize,
@@ -40,6 +40,7 @@ from dailypulse.sources.store import (
     read_stored,
     stored_schema,
     write_partitions,
+    write_report_date,
 )
 
 KEYS = ("report", "as_of")
@@ -146,11 +147,18 @@ def app_outputs(history: History, pairs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _store_outputs(outputs: dict[str, DataFrame], store: str) -> None:
+def _store_outputs(outputs: dict[str, DataFrame], store: str, pairs: DataFrame) -> None:
+    """Replace each output kind of all pairs, those without rows included."""
+    dates = pairs.select("report", F.date_sub("as_of", 1).alias("report_date"))
     for kind, df in outputs.items():
         data_cols = [c for c in df.columns if c not in KEYS]
         rows = df.select(*data_cols, "report", F.date_sub("as_of", 1).alias("report_date"))
+        rows = materialize(rows)
         write_partitions(rows, os.path.join(store, kind))
+        # At most one pair per report and calendar day.
+        for pair in dates.join(rows, ["report", "report_date"], "left_anti").collect():
+            nothing = rows.drop("report", "report_date").limit(0)
+            write_report_date(nothing, os.path.join(store, kind), pair.report, pair.report_date)
 
 
 def backfill_reports(
@@ -159,11 +167,14 @@ def backfill_reports(
     """Build and store every requested report date; return ``report, as_of, report_date, text``.
 
     With ``resume``, pairs already fully stored are skipped; a pair stored only
-    in part has no completion marker and is rebuilt whole. Both reports are
+    in part is rebuilt whole. A request for an unknown report is an error. Both reports are
     built from one pass over each log, and each output kind is one write.
     """
     spark = runs.sparkSession
-    requested = runs.select(*KEYS).where(F.col("report").isin(*REPORTS)).distinct()
+    unknown = runs.where(~F.col("report").isin(*REPORTS)).select("report").distinct().limit(10)
+    if names := [row.report for row in unknown.collect()]:
+        raise ValueError(f"no such report: {', '.join(sorted(names))}")
+    requested = runs.select(*KEYS).distinct()
     todo = requested
     if resume:
         todo = requested.join(done_pairs(spark, store), list(KEYS), "left_anti")
@@ -194,7 +205,8 @@ def backfill_reports(
         merged = {kind: parts[0][kind] for kind in parts[0]}
         for part in parts[1:]:
             merged = {kind: merged[kind].unionByName(part[kind]) for kind in merged}
-        _store_outputs(merged, store)
+        mark_started(todo, store)
+        _store_outputs(merged, store, todo)
         mark_done(todo, store)
     text_schema = stored_schema(spark.createDataFrame([], "date date, text string"))
     texts = read_stored(spark, os.path.join(store, "text"), text_schema)

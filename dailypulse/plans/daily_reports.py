@@ -3,9 +3,10 @@
 A run takes its run date ``as_of`` from the caller and reads no clock. Its
 daily series are computed once, cached and checkpointed, and shared by the
 changes, the text and the charts. Each output kind is stored with
-``publish_report``, replacing only this run's report date; a marker row is
-written last, so a report date counts as stored only when all three outputs
-are. Any error propagates and fails the run; rerunning it writes the same
+``publish_report``, replacing only this run's report date. A marker says that
+the date is being written before the first output, and how many rows each
+output has after the last, so a report date counts as stored only when all
+three outputs are there in full. Any error propagates and fails the run; rerunning it writes the same
 partitions again, which leaves the store as one clean run would.
 """
 
@@ -32,23 +33,70 @@ DONE_TABLE = "_done"
 DONE_SCHEMA = T.StructType(
     [
         T.StructField("as_of", T.DateType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("changes", T.LongType()),
+        T.StructField("text", T.LongType()),
+        T.StructField("chart", T.LongType()),
         T.StructField("report", T.StringType()),
         T.StructField("report_date", T.DateType()),
     ]
 )
+KINDS = ("changes", "text", "chart")
+DATED = T.StructType(DONE_SCHEMA.fields[-2:])
+
+
+def stored_rows(spark, store: str) -> DataFrame:
+    """Rows of each output kind stored per report and report date."""
+    kinds = [
+        read_stored(spark, os.path.join(store, kind), DATED).withColumn("kind", F.lit(kind))
+        for kind in KINDS
+    ]
+    return (
+        kinds[0]
+        .unionByName(kinds[1])
+        .unionByName(kinds[2])
+        .groupBy("report", "report_date")
+        .agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in KINDS])
+    )
+
+
+def mark_started(pairs: DataFrame, store: str) -> None:
+    """Record that the outputs of ``(report, as_of)`` pairs are being replaced."""
+    rows = pairs.select(
+        "as_of",
+        F.lit(False).alias("complete"),
+        *[F.lit(0).cast("long").alias(kind) for kind in KINDS],
+        "report",
+        F.date_sub("as_of", 1).alias("report_date"),
+    )
+    write_partitions(rows, os.path.join(store, DONE_TABLE))
 
 
 def mark_done(pairs: DataFrame, store: str) -> None:
     """Record ``(report, as_of)`` pairs whose three outputs are all stored."""
-    rows = pairs.select(
-        "as_of", "report", F.date_sub("as_of", 1).alias("report_date")
+    dated = pairs.select("as_of", "report", F.date_sub("as_of", 1).alias("report_date"))
+    rows = dated.join(stored_rows(pairs.sparkSession, store), ["report", "report_date"], "left").select(
+        "as_of",
+        F.lit(True).alias("complete"),
+        *[F.coalesce(kind, F.lit(0)).alias(kind) for kind in KINDS],
+        "report",
+        "report_date",
     )
     write_partitions(rows, os.path.join(store, DONE_TABLE))
 
 
 def done_pairs(spark, store: str) -> DataFrame:
-    """``report, as_of`` of every report date fully stored."""
-    return read_stored(spark, os.path.join(store, DONE_TABLE), DONE_SCHEMA).select("report", "as_of")
+    """``report, as_of`` of every report date whose outputs all have the rows they were stored with."""
+    marked = read_stored(spark, os.path.join(store, DONE_TABLE), DONE_SCHEMA).where("complete")
+    found = stored_rows(spark, store).select(
+        "report", "report_date", *[F.col(kind).alias(f"stored_{kind}") for kind in KINDS]
+    )
+    same = [F.col(kind) == F.coalesce(f"stored_{kind}", F.lit(0)) for kind in KINDS]
+    return (
+        marked.join(found, ["report", "report_date"], "left")
+        .where(same[0] & same[1] & same[2])
+        .select("report", "as_of")
+    )
 
 
 def _stored_counts(stored: dict[str, DataFrame], report: str, as_of) -> DataFrame:
@@ -68,9 +116,13 @@ def _stored_counts(stored: dict[str, DataFrame], report: str, as_of) -> DataFram
 
 
 def _publish_all(outputs: dict[str, DataFrame], store: str, report: str, as_of) -> DataFrame:
-    stored = {kind: publish_report(df, store, report, as_of, kind) for kind, df in outputs.items()}
     spark = next(iter(outputs.values())).sparkSession
-    mark_done(spark.range(1).select(F.lit(as_of).cast("date").alias("as_of"), F.lit(report).alias("report")), store)
+    pair = spark.range(1).select(
+        F.lit(as_of).cast("date").alias("as_of"), F.lit(report).alias("report")
+    )
+    mark_started(pair, store)
+    stored = {kind: publish_report(df, store, report, as_of, kind) for kind, df in outputs.items()}
+    mark_done(pair, store)
     return _stored_counts(stored, report, as_of)
 
 

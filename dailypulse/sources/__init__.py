@@ -1,49 +1 @@
 """Sources and sinks: checked log readers, the warehouse folder and the report store."""
-
-from dailypulse.sources.logs import (
-    FEED_COLUMNS,
-    FEED_SCHEMA,
-    MESSAGE_COLUMNS,
-    MESSAGE_SCHEMA,
-    REPORT_RUNS_COLUMNS,
-    SchemaError,
-    read_feed,
-    read_messages,
-    read_report_runs,
-    report_window,
-    require_columns,
-    rows_in_days,
-    table_path,
-)
-from dailypulse.sources.store import (
-    dataset_dir,
-    materialize,
-    output_kind,
-    publish_report,
-    read_stored,
-    warehouse_dir,
-    write_partitions,
-)
-
-__all__ = [
-    "FEED_COLUMNS",
-    "FEED_SCHEMA",
-    "MESSAGE_COLUMNS",
-    "MESSAGE_SCHEMA",
-    "REPORT_RUNS_COLUMNS",
-    "SchemaError",
-    "dataset_dir",
-    "materialize",
-    "output_kind",
-    "publish_report",
-    "read_feed",
-    "read_messages",
-    "read_report_runs",
-    "read_stored",
-    "report_window",
-    "require_columns",
-    "rows_in_days",
-    "table_path",
-    "warehouse_dir",
-    "write_partitions",
-]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailypulse.functions.columns import as_date, time_between_days
+from dailypulse.sources.paths import exists
 
 EVENT_TIME_TYPES = (T.TimestampNTZType, T.TimestampType)
 
@@ -96,28 +97,28 @@ def require_columns(df: DataFrame, required: dict, table: str) -> DataFrame:
     return df
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Location of a table under a data folder: ``<dir>/<table>.parquet`` or ``<dir>/<table>``."""
     path = os.path.join(data_dir, f"{table}.parquet")
-    if "://" in data_dir or os.path.exists(path):
+    if exists(spark, path):
         return path
     return os.path.join(data_dir, table)
 
 
 def read_feed(spark: SparkSession, data_dir: str, with_received: bool = False) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "feed_actions"))
+    df = spark.read.parquet(table_path(spark, data_dir, "feed_actions"))
     cols = dict(FEED_COLUMNS, **RECEIVED_COLUMN) if with_received else FEED_COLUMNS
     return require_columns(df, cols, "feed_actions")
 
 
 def read_messages(spark: SparkSession, data_dir: str, with_received: bool = False) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "message_actions"))
+    df = spark.read.parquet(table_path(spark, data_dir, "message_actions"))
     cols = dict(MESSAGE_COLUMNS, **RECEIVED_COLUMN) if with_received else MESSAGE_COLUMNS
     return require_columns(df, cols, "message_actions")
 
 
 def read_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "report_runs"))
+    df = spark.read.parquet(table_path(spark, data_dir, "report_runs"))
     return require_columns(df, REPORT_RUNS_COLUMNS, "report_runs")
 
 

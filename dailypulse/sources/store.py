@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailypulse.functions.columns import as_date
+from dailypulse.sources.paths import exists, qualified
 
 WAREHOUSE_CONF = "spark.dailypulse.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -37,6 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
     if configured or context_dir:
         return configured or context_dir
+    warehouse = spark.conf.get(WAREHOUSE_CONF, None)
+    if warehouse:
+        path = os.path.join(warehouse, "checkpoints")
+        spark.sparkContext.setCheckpointDir(path)
+        return path
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} (or {WAREHOUSE_CONF}) to a shared folder before running jobs"
@@ -60,7 +66,7 @@ def dataset_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
     Different input folders get different folders, so a store or a stream
     state built from one dataset is never resumed against another.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:16]
     return os.path.join(warehouse_dir(spark), LAYOUT_VERSION, kind, key)
 
 
@@ -134,35 +140,44 @@ def stored_schema(df: DataFrame) -> T.StructType:
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols=PARTITION_COLUMNS, bounded: bool = True
+    df: DataFrame,
+    path: str,
+    partition_cols=PARTITION_COLUMNS,
+    bounded: bool = True,
+    replace_all: bool = False,
 ) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for.
+    """Write ``df`` replacing only the partitions it holds rows for, or all with ``replace_all``.
 
     Rows are first gathered by partition, so each partition is written by few
     tasks into few files instead of one small file per input task.
 
     * ``bounded`` partitions (a report date's output, a marker row) are
-      hash-partitioned over a fixed number of writers: one file per
-      partition, with many partitions written in parallel.
+      hash-partitioned: one file per partition. Adaptive execution merges
+      the tasks that would hold little.
     * Unbounded partitions (a day of raw events, possibly a third of all
       rows) are rebalanced instead: adaptive execution splits a partition
       above the advisory size over several tasks and merges small ones.
     """
     if bounded:
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        gathered = df.repartition(writers, *partition_cols)
+        gathered = df.repartition(*partition_cols)
     else:
         gathered = df.hint("rebalance", *partition_cols)
     (
         gathered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
+def write_report_date(rows: DataFrame, path: str, report: str, report_date) -> None:
+    """Replace one report date of an output kind whole, also by no rows at all."""
+    folder = f"{path}/report={report}/report_date={report_date}"
+    rows.repartition(1).write.mode("overwrite").parquet(folder)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not os.path.exists(path) and "://" not in path:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -179,9 +194,6 @@ def publish_report(
     kind = output or output_kind(result)
     report_date = as_date(as_of) - dt.timedelta(days=1)
     path = os.path.join(store, kind)
-    rows = result.withColumn("report", F.lit(report)).withColumn(
-        "report_date", F.lit(report_date)
-    )
-    write_partitions(rows, path)
+    write_report_date(result, path, report, report_date)
     stored = read_stored(result.sparkSession, path, stored_schema(result))
     return stored.where((F.col("report") == report) & (F.col("report_date") == F.lit(report_date)))

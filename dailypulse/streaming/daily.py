@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailypulse.functions.columns import LIKE, VIEW, count_action, event_date, ratio
+from dailypulse.sources.paths import exists
 from dailypulse.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
 from dailypulse.sources.store import write_partitions
 
@@ -82,7 +83,7 @@ def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str, bound
 
 def _batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not os.path.exists(out) and "://" not in out:
+    if not exists(spark, out):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(out)
 
