@@ -73,6 +73,9 @@ GRAMMAR = (
     scope("report", 12, {s: "reported" for s in ("insult", "aimed insult", "aimed threat")}),
 )
 OUTPUTS = ("insult", "aimed insult", "aimed threat", "denied", "reported")
+#: The first three together count once more, so a kind that the training rows lack has a weight.
+DIRECT = 3
+EVIDENCE = 1 + len(OUTPUTS)
 
 
 class Composition:
@@ -132,7 +135,7 @@ class ToxicityModel:
         return found
 
     def evidence(self, text: str) -> list[float]:
-        """For each output of the grammar, its weight summed over the text's clauses, dampened."""
+        """Weights of direct attacks, then of each output of the grammar, summed and dampened."""
         known = self.known
         read = [known.get(word) or self._read(word) for word in WORDS.findall(text.lower())]
         totals = dict.fromkeys(OUTPUTS, 0.0)
@@ -142,7 +145,8 @@ class ToxicityModel:
                 state, out = self.grammar.step(state, symbol)
                 if out in totals:
                     totals[out] += weight
-        return [min(float(np.log1p(total)), 3.0) for total in totals.values()]
+        found = list(totals.values())
+        return [min(float(np.log1p(total)), 3.0) for total in (sum(found[:DIRECT]), *found)]
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         """Chances of a toxic label."""
@@ -232,7 +236,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     insults = {
         stem: float(np.log1p(n / (1 + STEM_ODDS * clean[stem]))) for stem, n in chosen.items()
     }
-    model = ToxicityModel(insults, [0.0] * len(OUTPUTS), 0.0)
+    model = ToxicityModel(insults, [0.0] * EVIDENCE, 0.0)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         evidence = [model.evidence(text) for text in batch.column("text").to_pylist()]
@@ -243,7 +247,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
 
     rows = map_texts(training, weigh, "evidence array<double>, toxic long").collect()
     if not rows:
-        return ToxicityModel({}, [0.0] * len(OUTPUTS), -4.0)
+        return ToxicityModel({}, [0.0] * EVIDENCE, -4.0)
     x = np.array([row["evidence"] for row in rows])
     weights, bias = _logistic(x, np.array([row["toxic"] for row in rows], float))
     return ToxicityModel(insults, weights, bias)
