@@ -216,3 +216,11 @@ def test_request_history_breaks_ties_by_run_id(spark):
     assert app.first_requested_at == at - dt.timedelta(minutes=5) and app.last_requested_at == at
     assert got[("feed", "2025-03-01")].retried is True
     assert got[("feed", "2025-03-02")].retried is False
+
+
+def test_an_empty_rerun_replaces_the_stored_rows(spark, tmp_path):
+    schema = "date date, text string"
+    rows = spark.createDataFrame([(dt.date(2025, 1, 1), "old")], schema)
+    store = f"file://{tmp_path}/store"
+    assert publish_report(rows, store, "feed", dt.date(2025, 1, 2)).count() == 1
+    assert publish_report(rows.limit(0), store, "feed", dt.date(2025, 1, 2)).count() == 0
