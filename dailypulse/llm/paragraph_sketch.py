@@ -53,20 +53,17 @@ def _sketch(digests: Column) -> Column:
     """The digests of each cell, XORed."""
     places = F.array(
         *[
-            F.struct(F.lit(40 + 4 * row).alias("shift"), F.lit(cell).cast("long").alias("cell"))
+            F.struct(
+                F.lit((ROW_CELLS - 1) << (40 + 4 * row)).alias("mask"),
+                F.lit(cell << (40 + 4 * row)).cast("long").alias("cell"),
+            )
             for row in range(ROWS)
             for cell in range(ROW_CELLS)
         ]
     )
 
     def members(place: Column) -> Column:
-        return F.filter(
-            digests,
-            lambda d: F.call_function("shiftright", d, place["shift"]).bitwiseAND(
-                F.lit(ROW_CELLS - 1).cast("long")
-            )
-            == place["cell"],
-        )
+        return F.filter(digests, lambda d: d.bitwiseAND(place["mask"]) == place["cell"])
 
     return F.transform(places, lambda place: _xor(members(place)))
 
@@ -134,7 +131,8 @@ def _difference(a: Column, b: Column, blocks: Column, bit: int = 0) -> Column:
 
         def differing(pair: Column) -> Column:
             x, y = pair[0], pair[1]
-            found = _peel(_subtract(_sketch(x), _sketch(y)))
+            # The sketch of both lists together is the one less the other, as cells are XORed.
+            found = _peel(_sketch(F.concat(x, y)))
             if bit:
                 other = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
             else:
@@ -147,6 +145,27 @@ def _difference(a: Column, b: Column, blocks: Column, bit: int = 0) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
 
 
+def _grouped_difference(a: Column, b: Column, blocks: Column) -> Column:
+    """``_difference`` for long lists, which are first cut into as many groups as each has blocks.
+
+    Blocks are picked from their group alone, so the work doesn't grow with the square of a text.
+    """
+    groups = F.ceil(F.sqrt(blocks)).cast("long")
+
+    def read(group: Column) -> Column:
+        def member(d: Column) -> Column:
+            return F.pmod(F.call_function("shiftright", d, F.lit(10)), groups) == group
+
+        def differing(pair: Column) -> Column:
+            held = F.ceil((F.size(pair[0]) + F.size(pair[1])) / BLOCK_LOAD).cast("long")
+            return _with(held, lambda n: F.when(n > 0, _difference(pair[0], pair[1], n)).otherwise(0))
+
+        return _with(F.array(F.filter(a, member), F.filter(b, member)), differing)
+
+    counts = F.transform(F.sequence(F.lit(0).cast("long"), groups - 1), read)
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
 def likeness(a: Column, b: Column, printed_a: Column, printed_b: Column) -> Column:
     """Shared paragraphs over all paragraphs of two texts, 1 for equal and 0 for unlike texts.
 
@@ -160,7 +179,7 @@ def likeness(a: Column, b: Column, printed_a: Column, printed_b: Column) -> Colu
         F.abs(F.size(a) - F.size(b)) <= ROWS * ROW_CELLS,
         _peel(_subtract(_read_cells(printed_a), _read_cells(printed_b))),
     )
-    differing = F.coalesce(small, _with(blocks, lambda n: _difference(a, b, n)))
+    differing = F.coalesce(small, _with(blocks, lambda n: _grouped_difference(a, b, n)))
     return F.when(printed_a == printed_b, F.lit(1.0)).otherwise(
         _with(differing, lambda d: (total - d) / (total + d))
     )
