@@ -1,7 +1,7 @@
 """Job entry points: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the tables (``feed_actions``,
-``message_actions``, ``report_runs``) as Parquet. Each job reads what it
+``message_actions``, ``posts``, ``report_runs``) as Parquet. Each job reads what it
 needs with a checked schema, runs its query and returns a DataFrame; jobs that
 store output write under the warehouse folder (see ``sources.store``) in a
 place keyed by ``data_dir``, so two datasets never share a store.
@@ -20,13 +20,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.functions.columns import as_date
-from dailypulse.operators import approx, daily, history, quality
+from dailypulse.operators import approx, audience, daily, drivers, history, quality
 from dailypulse.plans import backfill, daily_reports, reports
 from dailypulse.sources.logs import (
     GROUP_COLUMN,
+    PROFILE_COLUMNS,
     SEGMENT_COLUMNS,
     read_feed,
     read_messages,
+    read_posts,
     read_report_runs,
     require_columns,
     table_path,
@@ -125,6 +127,31 @@ def late_row_restatement(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return daily.late_row_restatement(*_logs(spark, data_dir, True), run_date(spark, as_of))
 
 
+# --- what lies behind the KPIs ------------------------------------------------
+
+
+def author_daily_engagement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, posts = read_feed(spark, data_dir), read_posts(spark, data_dir)
+    return drivers.author_daily_engagement(feed, posts, run_date(spark, as_of))
+
+
+def content_age_engagement(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, posts = read_feed(spark, data_dir), read_posts(spark, data_dir)
+    return drivers.content_age_engagement(feed, posts, run_date(spark, as_of))
+
+
+def kpi_change_drivers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed, messages = _logs(spark, data_dir)
+    require_columns(feed, PROFILE_COLUMNS, "feed_actions")
+    require_columns(messages, PROFILE_COLUMNS, "message_actions")
+    return drivers.kpi_change_drivers(feed, messages, run_date(spark, as_of))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    feed = require_columns(read_feed(spark, data_dir), GROUP_COLUMN, "feed_actions")
+    return drivers.experiment_readout(feed, run_date(spark, as_of))
+
+
 # --- changes, text and charts ------------------------------------------------
 
 
@@ -190,6 +217,14 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rolling_active_users(*_logs(spark, data_dir))
 
 
+def weekly_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.weekly_audience_flow(*_logs(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_sessions(*_logs(spark, data_dir))
+
+
 # --- data quality and ingest -------------------------------------------------
 
 

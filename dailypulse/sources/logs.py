@@ -36,6 +36,18 @@ GROUP_COLUMN = {"exp_group": (T.IntegerType, T.LongType)}
 SEGMENT_COLUMNS = {"os": (T.StringType,), "source": (T.StringType,)}
 # Arrival time, needed only by the data-quality and restatement jobs.
 RECEIVED_COLUMN = {"received_at": EVENT_TIME_TYPES}
+# Profile of the acting user, needed only by the segments behind KPI changes.
+PROFILE_COLUMNS = SEGMENT_COLUMNS | GROUP_COLUMN | {
+    "gender": (T.IntegerType, T.LongType),
+    "age": (T.IntegerType, T.LongType),
+    "country": (T.StringType,),
+    "city": (T.StringType,),
+}
+POSTS_COLUMNS = {
+    "post_id": (T.LongType,),
+    "author_id": (T.LongType,),
+    "created_at": EVENT_TIME_TYPES,
+}
 REPORT_RUNS_COLUMNS = {
     "run_id": (T.LongType,),
     "report": (T.StringType,),
@@ -117,6 +129,11 @@ def read_messages(spark: SparkSession, data_dir: str, with_received: bool = Fals
     return require_columns(df, cols, "message_actions")
 
 
+def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = spark.read.parquet(table_path(spark, data_dir, "posts"))
+    return require_columns(df, POSTS_COLUMNS, "posts")
+
+
 def read_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     df = spark.read.parquet(table_path(spark, data_dir, "report_runs"))
     return require_columns(df, REPORT_RUNS_COLUMNS, "report_runs")

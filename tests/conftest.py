@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feed_actions", "message_actions", "report_runs")
+TABLES = ("feed_actions", "message_actions", "posts", "report_runs")
 
 
 def data_root() -> str:
