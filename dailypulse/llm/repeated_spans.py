@@ -205,11 +205,13 @@ def _sort_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     waiting: list[pa.RecordBatch] = []
     symbols = 0
     for batch in batches:
+        if not batch.num_rows:
+            continue
         low = 0
         anchors = batch.column("anchor").to_numpy()
         _, ends = byte_view(batch.column("content"))
         changes = np.flatnonzero(np.diff(anchors)) + 1
-        if waiting and batch.num_rows and waiting[-1].column("anchor")[-1].as_py() != anchors[0]:
+        if waiting and waiting[-1].column("anchor")[-1].as_py() != anchors[0]:
             changes = np.append(0, changes)
         for cut in changes.tolist():
             if symbols + ends[cut] - ends[low] >= SORTED_SYMBOLS:
