@@ -25,6 +25,8 @@ ANCHOR_BYTES = 24
 WINDOW = SPAN_BYTES - ANCHOR_BYTES + 1
 #: Bits of the filter of repeated anchors, 16 MB whatever the data.
 FILTER_BITS = 1 << 27
+#: Anchors with more different strings than this have them compared place by place.
+ANCHOR_STRINGS = 1 << 14
 #: Symbols sorted together, and from how many on columns are kept in files.
 SORTED_SYMBOLS = 1 << 18
 MEMORY_SYMBOLS = 1 << 26
@@ -159,6 +161,24 @@ def _binary(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of substrings of ``SPAN_BYTES`` bytes or more, up to twice as many."""
+    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    result = _mix(sizes.astype(np.uint64) * _FACTORS[0])
+    for at in range(0, SPAN_BYTES - 8, 8):
+        result = _mix(result * _FACTORS[0] + words[starts + at])
+        result = _mix(result * _FACTORS[0] + words[starts + sizes - 8 - at])
+    return result
+
+
+def _first_owners(content: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """For each string, the smallest id that has it."""
+    codes = content.dictionary_encode().indices.to_numpy()
+    least = np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, ids)
+    return least[codes]
+
+
 def _spans(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array((starts << 32) | stops, pa.int64())], ["doc_id", "span"]
@@ -223,93 +243,182 @@ def _sort_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield spans(pa.Table.from_batches(waiting))
 
 
-def remove_repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """What is left of each text without the strings that also start in a document of smaller id.
+def strings_to_compare(texts: DataFrame) -> DataFrame:
+    """Strings of (doc_id, text) that may be repeated, as (anchor, doc_id, start, stop, content).
 
-    Every byte covered by such a string of ``SPAN_BYTES`` bytes goes; overlaps count, and the texts
-    are compared as they came. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
-    and ``kept``, the bytes left. Null texts count as empty, and texts under ``SPAN_BYTES`` stay
-    whole. The ids must be unique.
-
-    Only strings whose anchor occurs in two documents are moved. They go to tasks by anchor, so
-    equal strings meet. Copies of one string within a slice of the input are told apart at once
-    and only the first one's travels, so a passage that many documents share stays small.
+    Strings without ``stop`` may share a part with others of their anchor. Those with one count as
+    a whole: copies, which have no content, and single places of frequent anchors, whose ``anchor``
+    is their own hash.
     """
-    texts = id_and_text(docs, id_col, text_col)
 
-    def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def anchors(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         data, ends = byte_view(batch.column("text"))
-        starts, _, found = anchored_runs(data, ends)
+        starts, sizes, found = anchored_runs(data, ends)
+        if not len(starts):
+            return None
         owner = np.searchsorted(ends, starts, side="right")
         order = np.lexsort((owner, found))
         found, owner = found[order], owner[order]
-        new = np.append(True, (np.diff(found) != 0) | (np.diff(owner) != 0))[: len(found)]
-        return pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64))], ["anchor"])
+        # Copies of a string stay behind later, so only different ones count.
+        same = np.diff(found) == 0
+        several = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        at = order[several]
+        hashes = _hashes(data, starts[at], sizes[at] + SPAN_BYTES - 1)
+        counted = np.ones(len(starts), np.int32)
+        counted[several] = 0
+        counted[several[np.unique(hashes, return_index=True)[1]]] = 1
+        new = np.flatnonzero(np.append(True, (np.diff(found) != 0) | (np.diff(owner) != 0)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found[new].view(np.int64)), pa.array(np.add.reduceat(counted, new), pa.int32())],
+            ["anchor", "strings"],
+        )
 
     bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     rows = (
-        map_texts(texts, anchors, "anchor long")
+        map_texts(texts, anchors, "anchor long, strings int")
         .groupBy("anchor")
-        .count()
-        .where("count > 1")
-        .groupBy(F.bitmap_bucket_number(bit).alias("row"))
+        .agg(F.count("*").alias("owners"), F.sum("strings").alias("strings"))
+        .where("owners > 1")
+        .groupBy(
+            F.bitmap_bucket_number(bit).alias("row"), (F.col("strings") > ANCHOR_STRINGS).alias("many")
+        )
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         .collect()
     )
-    repeated = np.zeros(FILTER_BITS // 8, np.uint8)
+    repeated, frequent = np.zeros((2, FILTER_BITS // 8), np.uint8)
     for row in rows:
-        repeated[(row["row"] - 1) * 4096 : row["row"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+        part = slice((row["row"] - 1) * 4096, row["row"] * 4096)
+        bits = np.frombuffer(row["bits"], np.uint8)
+        repeated[part] |= bits
+        if row["many"]:
+            frequent[part] = bits
+    shared = texts.sparkSession.sparkContext.broadcast((repeated, frequent if frequent.any() else None))
+
+    def marked(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
+        at = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
     def strings(batch: pa.RecordBatch) -> pa.RecordBatch:
+        repeated, frequent = shared.value
         data, ends = byte_view(batch.column("text"))
         starts, sizes, found = anchored_runs(data, ends)
-        at = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-        keep = (shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        keep = marked(repeated, found)
         starts, sizes, found = starts[keep], sizes[keep] + SPAN_BYTES - 1, found[keep]
-        row = np.searchsorted(ends, starts, side="right") - 1
-        ids = batch.column("doc_id").to_numpy()[row]
-        content = _binary(data, starts, sizes)
-        codes = content.dictionary_encode().indices.to_numpy()
-        least = np.full(len(codes), np.iinfo(np.int64).max)
-        np.minimum.at(least, codes, ids)
-        first = ids == least[codes]
-        begin = starts - ends[row]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(found.view(np.int64)),
-                pa.array(ids),
-                pa.array(begin),
-                pa.array(begin + sizes),
-                # A copy's content is known to be repeated and stays behind.
-                pc.if_else(pa.array(first), content, pa.scalar(None, pa.binary())),
-            ],
-            ["anchor", "doc_id", "start", "stop", "content"],
+
+        def owners(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            row = np.searchsorted(ends, starts, side="right") - 1
+            return batch.column("doc_id").to_numpy()[row], starts - ends[row]
+
+        def table(
+            found: np.ndarray, starts: np.ndarray, sizes: np.ndarray, content: pa.Array, whole: np.ndarray
+        ) -> pa.RecordBatch:
+            ids, begin = owners(starts)
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(found.view(np.int64)),
+                    pa.array(ids),
+                    pa.array(begin),
+                    pa.array(begin + sizes, mask=~whole),
+                    content,
+                ],
+                ["anchor", "doc_id", "start", "stop", "content"],
+            )
+
+        def without_copies(starts: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+            content = _binary(data, starts, sizes)
+            ids, _ = owners(starts)
+            copy = ids > _first_owners(content, ids)
+            # A copy's content is known to be repeated and stays behind.
+            return pc.if_else(pa.array(copy), pa.scalar(None, pa.binary()), content), copy
+
+        content, copy = without_copies(starts, sizes)
+        if frequent is None:
+            return table(found, starts, sizes, content, copy)
+        split = marked(frequent, found) & ~copy
+        others = table(
+            found[~split], starts[~split], sizes[~split], content.filter(pa.array(~split)), copy[~split]
         )
+        places = sizes[split] - SPAN_BYTES + 1
+        nth = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
+        starts = np.repeat(starts[split], places) + nth
+        if not len(starts):
+            return others
+        sizes = np.full(len(starts), SPAN_BYTES)
+        content, _ = without_copies(starts, sizes)
+        single = table(_hashes(data, starts, sizes), starts, sizes, content, np.ones(len(starts), bool))
+        return pa.Table.from_batches([others, single]).combine_chunks().to_batches()[0]
+
+    return map_texts(
+        texts, strings, "anchor long, doc_id long, start long, stop long, content binary"
+    )
+
+
+def _repeated_singles(
+    first: pa.RecordBatch | None, batch: pa.RecordBatch
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Spans of strings that a smaller id has, and the first rows that later batches need.
+
+    Rows come sorted by hash and id and are compared as a whole, so however many have one string,
+    only the first is remembered.
+    """
+    if first is not None:
+        batch = pa.Table.from_batches([first, batch]).combine_chunks().to_batches()[0]
+    ids, anchors = batch.column("doc_id").to_numpy(), batch.column("anchor").to_numpy()
+    again = ids > _first_owners(batch.column("content"), ids)
+    found = batch.filter(pa.array(again))
+    last = batch.filter(pa.array(anchors == anchors[-1]))
+    _, rows = np.unique(last.column("content").dictionary_encode().indices, return_index=True)
+    spans = _spans(*(found.column(c).to_numpy() for c in ("doc_id", "start", "stop")))
+    return spans, last.take(pa.array(rows))
+
+
+def remove_repeated_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """What is left of each text without the strings that also start in a document of smaller id.
+
+    Every byte covered by such a string of ``SPAN_BYTES`` bytes goes; overlaps count, and the texts
+    are compared as they came. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
+    and ``kept``, the bytes left. Null texts count as empty, and texts under ``SPAN_BYTES`` stay
+    whole. The ids must be unique.
+
+    Only strings whose anchor occurs in two documents are moved. They go to tasks by anchor, so
+    equal strings meet. Copies of one string within a slice of the input are told apart at once
+    and only the first one's travels, so a passage that many documents share stays small. Where an
+    anchor has more than ``ANCHOR_STRINGS`` different strings, as a common phrase in ever new
+    surroundings has, each place's ``SPAN_BYTES`` go by their own hash, so no task gets them all.
+    """
+    texts = id_and_text(docs, id_col, text_col)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies: list[pa.RecordBatch] = []
+        known: list[pa.RecordBatch] = []
 
-        def originals() -> Iterator[pa.RecordBatch]:
+        def divisible() -> Iterator[pa.RecordBatch]:
+            first = None  # the first rows with the strings of the last hash
             for batch in batches:
-                known = batch.filter(batch.column("content").is_null())
-                copies.append(
-                    _spans(*(known.column(c).to_numpy() for c in ("doc_id", "start", "stop")))
+                copies = batch.filter(batch.column("content").is_null())
+                known.append(
+                    _spans(*(copies.column(c).to_numpy() for c in ("doc_id", "start", "stop")))
                 )
-                yield batch.filter(batch.column("content").is_valid())
-
-        for found in _sort_strings(originals()):
-            yield from copies
-            copies.clear()
+                valid = batch.filter(batch.column("content").is_valid())
+                single = valid.filter(valid.column("stop").is_valid())
+                if single.num_rows:
+                    found, first = _repeated_singles(first, single)
+                    known.append(found)
+                yield valid.filter(valid.column("stop").is_null())
+
+        for found in _sort_strings(divisible()):
+            yield from known
+            known.clear()
             yield found
-        yield from copies
+        yield from known
 
+    # Copies need not meet anything, so they go anywhere.
+    target = F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("anchor"))
     spans = (
-        map_texts(texts, strings, "anchor long, doc_id long, start long, stop long, content binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        strings_to_compare(texts)
+        .repartition(target)
+        .sortWithinPartitions("anchor", "doc_id")
         .mapInArrow(find, "doc_id long, span long")
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("spans"))
