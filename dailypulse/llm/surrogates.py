@@ -103,6 +103,8 @@ def canonical(kind: str, value: str) -> str:
     """One form for all spellings of an entity."""
     if kind in ("card", "phone"):
         return re.sub(r"\D", "", value)
+    if kind == "ip":
+        return ".".join(str(int(part)) for part in value.split("."))
     return value.lower() if kind == "email" else value
 
 
