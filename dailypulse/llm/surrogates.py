@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from dailypulse.llm.common import id_and_text, map_texts, read_table, saved, text_slices
 
+TITLES = r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа)\b"
+KEY_PREFIXES = r"\b(?:AKIA|ASIA)"
 #: Entities: mail addresses, access keys, named secrets, IP addresses, payment cards, phone numbers
 #: and names after a title.
 ENTITIES = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<access>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
+    rf"|(?P<access>{KEY_PREFIXES}[A-Z0-9]{{16}}\b)"
     r"|(?P<label>\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[\w+/-]{8,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w))"
-    r"|(?P<title>\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа)\b\.? )"
+    rf"|(?P<title>{TITLES}\.? )"
     r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)"
 )
 KINDS = ("email", "access", "secret", "ip", "card", "phone", "name")
 #: A text without any of these has no entity, which is quick to tell.
-HINT = re.compile(r"[@\d]|\b(?:M[rsm]|Dr|Prof|Herr|Frau|Mon|Mad|Se|Sr|г-)|[=:]")
+HINT = re.compile(rf"[@\d=:]|{TITLES}|{KEY_PREFIXES}")
 
 #: Characters are replaced inside their class, so case, script and the look of a word remain.
 CLASSES = (
