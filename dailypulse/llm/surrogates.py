@@ -14,6 +14,7 @@ from dailypulse.llm.common import id_and_text, map_texts, read_table, saved, tex
 
 TITLES = r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа)\b"
 KEY_PREFIXES = r"\b(?:AKIA|ASIA)"
+NAME_WORD = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
 #: Entities: mail addresses, access keys, named secrets, IP addresses, payment cards, phone numbers
 #: and names after a title.
 ENTITIES = re.compile(
@@ -23,9 +24,11 @@ ENTITIES = re.compile(
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w))"
-    rf"|(?P<title>{TITLES}\.? )"
-    r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)"
+    rf"|(?P<title>(?:{TITLES}\.? )+)"
+    rf"(?P<name>{NAME_WORD}(?: {NAME_WORD})?)"
 )
+#: Words that may mention a name found elsewhere.
+MENTION = re.compile(rf"(?<![^\W_]){NAME_WORD}")
 KINDS = ("email", "access", "secret", "ip", "card", "phone", "name")
 #: A text without any of these has no entity, which is quick to tell.
 HINT = re.compile(rf"[@\d=:]|{TITLES}|{KEY_PREFIXES}")
@@ -116,6 +119,7 @@ def surrogate(kind: str, value: str, secret: bytes) -> str:
     Different entities of a kind get different surrogates. Numbers keep their grouping, cards
     their first digit and the validity of their check digit, phone numbers all before the last ten
     digits. Names keep their script, case, vowels' places and last letters, which carry the gender.
+    Each word of a name is replaced by itself, so a family name is the same with a first name or not.
     """
     key = hashlib.blake2b(secret + kind.encode()).digest()
     plain = canonical(kind, value)
@@ -130,6 +134,10 @@ def surrogate(kind: str, value: str, secret: bytes) -> str:
     if kind == "ip":
         number = int.from_bytes(bytes(int(part) for part in plain.split(".")), "big")
         return ".".join(map(str, permuted(number, 1 << 32, key).to_bytes(4, "big")))
+    if kind == "name":
+        return " ".join(
+            rewritten(word, [*map(CLASS_OF.get, word[:-1]), None], key) for word in plain.split(" ")
+        )
     classes = [CLASS_OF.get(c) for c in plain]
     if kind == "secret" and set(plain) <= set(HEX):
         classes = [HEX] * len(plain)
@@ -138,25 +146,39 @@ def surrogate(kind: str, value: str, secret: bytes) -> str:
     elif kind == "email":
         end = plain.rindex(".")
         classes[end:] = [None] * (len(plain) - end)
-    elif kind == "name":
-        for end in (m.end() - 1 for m in re.finditer(r"\w+", plain)):
-            classes[end] = None
     return rewritten(plain, classes, key)
 
 
 def replace_entities(text: str, secret: bytes) -> tuple[str, list[tuple[str, str, str]]]:
-    """The text with surrogates, and (kind, entity, surrogate) of each replaced place."""
+    """The text with surrogates, and (kind, entity, surrogate) of each replaced place.
+
+    Words of a name that stands after a title are replaced wherever the text has them, each as a
+    place of its own.
+    """
     if not HINT.search(text):
         return text, []
     found: list[tuple[str, str, str]] = []
 
-    def put(match: re.Match) -> str:
-        kind = next(k for k in KINDS if match[k])
-        new = surrogate(kind, match[kind], secret)
-        found.append((kind, canonical(kind, match[kind]), canonical(kind, new)))
-        return (match["label"] or match["title"] or "") + new
+    def put(kind: str, value: str) -> str:
+        new = surrogate(kind, value, secret)
+        found.append((kind, canonical(kind, value), canonical(kind, new)))
+        return new
 
-    return ENTITIES.sub(put, text), found
+    matches = list(ENTITIES.finditer(text))
+    names = {word for match in matches for word in (match["name"] or "").split()}
+
+    def mention(match: re.Match) -> str:
+        return put("name", match[0]) if match[0] in names else match[0]
+
+    def between(start: int, stop: int) -> str:
+        return MENTION.sub(mention, text[start:stop]) if names else text[start:stop]
+
+    out, at = [], 0
+    for match in matches:
+        kind = next(k for k in KINDS if match[k])
+        out += [between(at, match.start()), match["label"] or match["title"] or "", put(kind, match[kind])]
+        at = match.end()
+    return "".join([*out, between(at, len(text))]), found
 
 
 def collisions(docs: DataFrame, secret: bytes) -> DataFrame:
