@@ -7,11 +7,12 @@ stage reads it. All but the last return documents with the columns they came wit
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm.common import read_table
+from dailypulse.llm.common import read_table, saved
 from dailypulse.llm.exact_dedup import exact_duplicates
 from dailypulse.llm.near_dedup import near_duplicates
 from dailypulse.llm.packing import pack_documents
@@ -25,16 +26,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, fit_on_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
+def _without(docs: DataFrame, duplicates: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``duplicates`` keeps.
+
+    Where rows share an id, one of each repeated (doc_id, text) is taken first, and the rows are
+    told apart by numbers in the order of their ids, so that none goes for another one's text.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        key = "row_number_by_id"
+        once = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", "text")
+        rows = saved(once.withColumn(key, F.monotonically_increasing_id()))
+    dropped = duplicates(rows, id_col=key).where(~F.col("kept")).select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first of all documents with the same text."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicates)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
