@@ -20,8 +20,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.functions.columns import as_date
-from dailypulse.operators import approx, audience, daily, drivers, history, quality
-from dailypulse.plans import backfill, daily_reports, reports
+from dailypulse.operators import approx, audience, daily, drivers, history, quality, returning
+from dailypulse.plans import alerts, audit, backfill, daily_reports, reports
 from dailypulse.sources.logs import (
     GROUP_COLUMN,
     PROFILE_COLUMNS,
@@ -225,6 +225,10 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.user_sessions(*_logs(spark, data_dir))
 
 
+def user_return_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return returning.user_return_scores(*_logs(spark, data_dir), run_date(spark, as_of))
+
+
 # --- data quality and ingest -------------------------------------------------
 
 
@@ -282,10 +286,20 @@ def daily_reports_entry(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     )
 
 
+def hourly_kpi_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return alerts.hourly_kpi_alerts(
+        *_logs(spark, data_dir), run_date(spark, as_of), report_store(spark, data_dir)
+    )
+
+
 def report_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.report_run_requests(read_report_runs(spark, data_dir))
 
 
+def report_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.report_run_audit(*_logs(spark, data_dir, True), read_report_runs(spark, data_dir))
+
+
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_reports(
         *_logs(spark, data_dir), read_report_runs(spark, data_dir), report_store(spark, data_dir)

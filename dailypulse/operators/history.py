@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dailypulse.functions.columns import ratio
 from dailypulse.operators import daily as D
-from dailypulse.operators.changes import changes_for_dates
+from dailypulse.operators.changes import CHANGE_COLUMNS, CURRENT, DAY_AGO, WEEK_AGO, changes_for_dates
 from dailypulse.sources.store import materialize_together
 
 NEW_USER_GAP_DAYS = 90
@@ -252,15 +252,38 @@ def _app_history_series(feed: DataFrame, messages: DataFrame):
 def app_kpi_changes_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Value, day-ago and week-ago change of the eleven app metrics for every active date.
 
-    The four per-date series are computed together once (one row per date
-    each) and read twice: as the dates to report and as the values to compare.
+    Each date is stated as its own report states it. Ten metrics have one value per date, whatever
+    the report. New users are judged from the report's own lookback, which reaches less far back
+    from its baselines, so they are counted for the three dates that a report compares.
+
+    The per-date series are computed together once (one row per date each) and read twice: as the
+    dates to report and as the values to compare.
     """
-    names = ("users", "new_users", "feed", "message")
-    shared = materialize_together(dict(zip(names, _app_history_series(feed, messages))))
-    series = D.app_series_long(*(shared[n] for n in names))
+    compared = [1 + offset for offset in (CURRENT, DAY_AGO, WEEK_AGO)]
+    shared = materialize_together(
+        {
+            "users": D.distinct_users(D.user_dates(_dated(feed)).unionByName(D.user_dates(_dated(messages)))),
+            "new_users": new_users_by_run_offset(feed, messages, compared).where("new_users > 0"),
+            "feed": D.feed_metrics(_dated(feed)),
+            "message": D.message_metrics(_dated(messages)),
+        }
+    )
+    fixed = D.to_long(shared["users"], ["users"])
+    fixed = fixed.unionByName(D.to_long(shared["feed"], D.APP_FEED_METRICS))
+    fixed = fixed.unionByName(D.to_long(shared["message"], D.MESSAGE_METRICS))
+    by_report = shared["new_users"].select(
+        F.date_add("date", F.col("offset")).alias("as_of"),
+        F.lit("new_users").alias("metric"),
+        "date",
+        F.col("new_users").alias("value"),
+    )
     dates = shared["users"].select("date")
-    return changes_for_dates(dates, D.APP_REPORT_METRICS, series).select(
-        "date", "metric", "value", "day_change", "week_change"
+    reports = dates.withColumn("as_of", F.date_add("date", 1))
+    others = [metric for metric in D.APP_REPORT_METRICS if metric != "new_users"]
+    return (
+        changes_for_dates(dates, others, fixed)
+        .unionByName(changes_for_dates(reports, ["new_users"], by_report, ("as_of",)).drop("as_of"))
+        .select(*CHANGE_COLUMNS)
     )
 
 
@@ -348,19 +371,29 @@ APP_KPI_CHANGES_HISTORY_SQL = f"""
 WITH f AS ({FEED_DAILY_METRICS_HISTORY_SQL.replace('ORDER BY date', '')}),
      g AS ({MESSAGE_DAILY_METRICS_HISTORY_SQL.replace('ORDER BY date', '')}),
      u AS ({APP_DAILY_ACTIVE_USERS_HISTORY_SQL.replace('ORDER BY date', '')}),
-     n AS ({APP_DAILY_NEW_USERS_HISTORY_SQL.replace('ORDER BY d.date', '')}),
+     ud AS ({_USER_DAYS_SQL}),
+     -- New users of a date as the report of its own, the next and the seventh day after judges them.
+     n AS (
+       SELECT d.date, CAST(d.date + k - 1 AS DATE) AS report_date, count(*) AS new_users
+       FROM ud AS d, (VALUES (1), (2), (8)) AS o(k)
+       WHERE NOT EXISTS (
+         SELECT 1 FROM ud AS p
+         WHERE p.user_id = d.user_id AND p.date BETWEEN d.date + k - 90 AND d.date - 1
+       )
+       GROUP BY d.date, k
+     ),
      l AS (
-       SELECT 'users' AS metric, date, CAST(users AS DOUBLE) AS value FROM u
-       UNION ALL SELECT 'new_users', date, CAST(new_users AS DOUBLE) FROM n
-       UNION ALL SELECT 'users_feed', date, CAST(users_feed AS DOUBLE) FROM f
-       UNION ALL SELECT 'posts', date, CAST(posts AS DOUBLE) FROM f
-       UNION ALL SELECT 'views', date, CAST(views AS DOUBLE) FROM f
-       UNION ALL SELECT 'likes', date, CAST(likes AS DOUBLE) FROM f
-       UNION ALL SELECT 'ctr', date, ctr FROM f
-       UNION ALL SELECT 'lpu', date, lpu FROM f
-       UNION ALL SELECT 'users_message', date, CAST(users_message AS DOUBLE) FROM g
-       UNION ALL SELECT 'messages', date, CAST(messages AS DOUBLE) FROM g
-       UNION ALL SELECT 'mpu', date, mpu FROM g
+       SELECT 'users' AS metric, date, CAST(users AS DOUBLE) AS value, CAST(NULL AS DATE) AS report_date FROM u
+       UNION ALL SELECT 'new_users', date, CAST(new_users AS DOUBLE), report_date FROM n
+       UNION ALL SELECT 'users_feed', date, CAST(users_feed AS DOUBLE), NULL FROM f
+       UNION ALL SELECT 'posts', date, CAST(posts AS DOUBLE), NULL FROM f
+       UNION ALL SELECT 'views', date, CAST(views AS DOUBLE), NULL FROM f
+       UNION ALL SELECT 'likes', date, CAST(likes AS DOUBLE), NULL FROM f
+       UNION ALL SELECT 'ctr', date, ctr, NULL FROM f
+       UNION ALL SELECT 'lpu', date, lpu, NULL FROM f
+       UNION ALL SELECT 'users_message', date, CAST(users_message AS DOUBLE), NULL FROM g
+       UNION ALL SELECT 'messages', date, CAST(messages AS DOUBLE), NULL FROM g
+       UNION ALL SELECT 'mpu', date, mpu, NULL FROM g
      ),
      m(metric) AS (VALUES ('users'), ('new_users'), ('users_feed'), ('posts'), ('views'), ('likes'),
                           ('ctr'), ('lpu'), ('users_message'), ('messages'), ('mpu'))
@@ -368,9 +401,9 @@ SELECT u.date, m.metric, c.value,
        (c.value - d.value) / nullif(d.value, 0) AS day_change,
        (c.value - w.value) / nullif(w.value, 0) AS week_change
 FROM u, m
-LEFT JOIN l AS c ON c.metric = m.metric AND c.date = u.date
-LEFT JOIN l AS d ON d.metric = m.metric AND d.date = u.date - 1
-LEFT JOIN l AS w ON w.metric = m.metric AND w.date = u.date - 7
+LEFT JOIN l AS c ON c.metric = m.metric AND c.date = u.date AND coalesce(c.report_date, u.date) = u.date
+LEFT JOIN l AS d ON d.metric = m.metric AND d.date = u.date - 1 AND coalesce(d.report_date, u.date) = u.date
+LEFT JOIN l AS w ON w.metric = m.metric AND w.date = u.date - 7 AND coalesce(w.report_date, u.date) = u.date
 ORDER BY u.date, m.metric
 """
 

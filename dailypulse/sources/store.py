@@ -122,6 +122,7 @@ OUTPUT_KINDS = {
     ("date", "metric", "value", "day_change", "week_change"): "changes",
     ("date", "text"): "text",
     ("chart", "panel", "metric", "date", "value"): "chart",
+    ("date", "hour", "metric", "value", "mean", "deviation", "alert"): "alerts",
 }
 
 
