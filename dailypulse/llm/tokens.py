@@ -23,9 +23,13 @@ MARKS = ".,;:!?%&*$#|()[]"
 
 
 def without_marks(word: str) -> str:
-    """The word up to its closing marks, if a letter comes before them; else the whole word."""
+    """The word up to its closing marks, if a letter comes before them; else the whole word.
+
+    The letter must still be one in lower case: some end in an accent of their own there, which
+    would join the marks.
+    """
     stem = word.rstrip(MARKS)
-    return stem if stem and stem[-1].isalpha() else word
+    return stem if stem and stem[-1].lower()[-1].isalpha() else word
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -69,6 +73,11 @@ def _bare(tokenizer):
     return bare
 
 
+def _is_plain(word: str) -> bool:
+    """Whether the tokenizer would read the word as it is."""
+    return word == word.lower() and is_normalized("NFC", word)
+
+
 class WordEncoder:
     """Encodes with a tokenizer that drops white space, so a text's ids are its words' ids.
 
@@ -81,43 +90,62 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
         self.bare = _bare(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
-        split = [[] if self.ODD_SPACE.search(text) else text.split() for text in texts]
+        # The tokenizer reads capitals as small letters; for A-Z that is done here for all at once.
+        split = [
+            [] if self.ODD_SPACE.search(text) else text.encode().lower().decode().split()
+            for text in texts
+        ]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         known = self.known
-        new = {word for words in split for word in words if word not in known}
-        # Most new words are known ones in capitals or before a mark.
-        stems = {word: without_marks(word) for word in new}
-        stems = {word: s.lower() if s.isascii() else s for word, s in stems.items()}
-        marks = {word: word[len(stem) :] for word, stem in stems.items()}
-        unknown = {w for w in (*stems.values(), *marks.values()) if w and w not in known}
-        plain = {w for w in unknown if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
-        self._learn(self.bare, {w.encode().decode("latin-1").translate(BYTE_LETTERS): w for w in plain})
-        self._learn(self.tokenizer, {w: w for w in unknown - plain})
-        self.known[""] = b""
-        self.known |= {word: self.known[stems[word]] + self.known[marks[word]] for word in new}
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = set().union(*split).difference(known)
+        # Many new words are known ones before a mark.
+        marked = [(w, stem) for w in new if w[-1] in MARKS and (stem := without_marks(w)) != w]
+        unknown = new.difference(w for w, _ in marked)
+        unknown.update(part for w, stem in marked for part in (stem, w[len(stem) :]) if part not in known)
+        plain = [w for w in unknown if w.isalpha() and (w.isascii() or _is_plain(w))]
+        self._learn_plain(plain)
+        self._learn(unknown.difference(plain))
+        for word, stem in marked:
+            known[word] = known[stem] + known[word[len(stem) :]]
+        packed = [b"".join(map(known.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             if not split[i] and text:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 packed[i] = np.array(ids, "<u2").tobytes()
         return packed
 
-    def _learn(self, tokenizer, words: dict[str, str]) -> None:
-        """Remember the ids of words, given by the form that the tokenizer gets to read."""
+    def _learn_plain(self, words: list[str]) -> None:
+        """Remember the ids of words of small letters: each ends with the next token that ends one."""
+        for at in range(0, len(words), CALL_WORDS):
+            part = words[at : at + CALL_WORDS]
+            letters = " ".join(
+                w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in part
+            )
+            ids = np.array(self.bare.encode(letters, add_special_tokens=False).ids, "<u2")
+            cuts = (np.flatnonzero(self.ends_word[ids]) * 2 + 2).tolist()
+            packed = ids.tobytes()
+            for word, a, b in zip(part, [0, *cuts], cuts, strict=False):
+                self.known[word] = packed[a:b]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of any words, told apart by their places in the text."""
         forms = iter(words)
         while part := list(islice(forms, CALL_WORDS)):
-            encoded = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             lengths = np.fromiter(map(len, part), np.int64, len(part)) + 1
             begins = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
             cuts = np.searchsorted(begins, np.cumsum(lengths) - lengths).tolist()
             ids = np.array(encoded.ids, "<u2").tobytes()
-            for form, a, b in zip(part, cuts, [*cuts[1:], len(begins)], strict=True):
-                self.known[words[form]] = ids[2 * a : 2 * b]
+            for word, a, b in zip(part, cuts, [*cuts[1:], len(begins)], strict=True):
+                self.known[word] = ids[2 * a : 2 * b]
 
 
 class ByteEncoder:
