@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm.common import byte_view, id_and_text, map_texts, read_table
+from dailypulse.llm.common import byte_view, id_and_text, map_texts, read_table, short_shuffles
 
 #: Strings of this many bytes count as repeated.
 SPAN_BYTES = 50
@@ -274,17 +274,18 @@ def strings_to_compare(texts: DataFrame) -> DataFrame:
         )
 
     bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    rows = (
-        map_texts(texts, anchors, "anchor long, strings int")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("owners"), F.sum("strings").alias("strings"))
-        .where("owners > 1")
-        .groupBy(
-            F.bitmap_bucket_number(bit).alias("row"), (F.col("strings") > ANCHOR_STRINGS).alias("many")
+    with short_shuffles(texts.sparkSession):
+        rows = (
+            map_texts(texts, anchors, "anchor long, strings int")
+            .groupBy("anchor")
+            .agg(F.count("*").alias("owners"), F.sum("strings").alias("strings"))
+            .where("owners > 1")
+            .groupBy(
+                F.bitmap_bucket_number(bit).alias("row"), (F.col("strings") > ANCHOR_STRINGS).alias("many")
+            )
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+            .collect()
         )
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )
     repeated, frequent = np.zeros((2, FILTER_BITS // 8), np.uint8)
     for row in rows:
         part = slice((row["row"] - 1) * 4096, row["row"] * 4096)
