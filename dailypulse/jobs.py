@@ -20,11 +20,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.functions.columns import as_date
-from dailypulse.operators import approx, audience, daily, drivers, history, quality, returning
+from dailypulse.operators import (
+    approx,
+    attribution,
+    audience,
+    daily,
+    drivers,
+    history,
+    quality,
+    ranges,
+    returning,
+)
 from dailypulse.plans import alerts, audit, backfill, daily_reports, reports
 from dailypulse.sources.logs import (
     GROUP_COLUMN,
     PROFILE_COLUMNS,
+    RECEIVER_COLUMN,
     SEGMENT_COLUMNS,
     read_feed,
     read_messages,
@@ -36,6 +47,7 @@ from dailypulse.sources.logs import (
 from dailypulse.sources.paths import file_stamp, qualified
 from dailypulse.sources.store import dataset_dir, publish_report as store_report
 from dailypulse.streaming import daily as streams
+from dailypulse.streaming import reactions
 
 AS_OF_CONF = "spark.dailypulse.asOf"
 # Run date used when neither the caller nor the session names one.
@@ -147,6 +159,16 @@ def kpi_change_drivers(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return drivers.kpi_change_drivers(feed, messages, run_date(spark, as_of))
 
 
+def kpi_distorting_accounts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return attribution.kpi_distorting_accounts(*_logs(spark, data_dir), run_date(spark, as_of))
+
+
+def message_last_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, messages = _logs(spark, data_dir)
+    require_columns(messages, RECEIVER_COLUMN, "message_actions")
+    return attribution.message_last_post(feed, messages)
+
+
 def experiment_readout(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     feed = require_columns(read_feed(spark, data_dir), GROUP_COLUMN, "feed_actions")
     return drivers.experiment_readout(feed, run_date(spark, as_of))
@@ -217,6 +239,13 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rolling_active_users(*_logs(spark, data_dir))
 
 
+def date_range_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, messages = _logs(spark, data_dir)
+    require_columns(feed, SEGMENT_COLUMNS, "feed_actions")
+    require_columns(messages, SEGMENT_COLUMNS, "message_actions")
+    return ranges.date_range_active_users(feed, messages)
+
+
 def weekly_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.weekly_audience_flow(*_logs(spark, data_dir))
 
@@ -363,6 +392,16 @@ def stream_first_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_first_seen_users(spark, _feed_source(spark, data_dir), _message_source(spark, data_dir), state)
 
 
+def stream_first_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = _stream_state(spark, data_dir, "first_reactions", ("posts", "feed_actions"))
+    path = table_path(spark, data_dir, "posts")
+    if file_stamp(spark, path):
+        posts = reactions.post_stream(os.path.dirname(path), os.path.basename(path))
+    else:
+        posts = reactions.post_stream(path)
+    return reactions.stream_first_reactions(spark, posts, _feed_source(spark, data_dir), state)
+
+
 # --- the same results as DuckDB SQL statements -------------------------------
 
 PUBLISH_REPORT_SQL = f"""

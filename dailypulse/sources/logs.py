@@ -36,6 +36,8 @@ GROUP_COLUMN = {"exp_group": (T.IntegerType, T.LongType)}
 SEGMENT_COLUMNS = {"os": (T.StringType,), "source": (T.StringType,)}
 # Arrival time, needed only by the data-quality and restatement jobs.
 RECEIVED_COLUMN = {"received_at": EVENT_TIME_TYPES}
+# Recipient of a message, needed only where messages are returned or linked.
+RECEIVER_COLUMN = {"receiver_id": (T.LongType,)}
 # Profile of the acting user, needed only by the segments behind KPI changes.
 PROFILE_COLUMNS = SEGMENT_COLUMNS | GROUP_COLUMN | {
     "gender": (T.IntegerType, T.LongType),
@@ -90,6 +92,13 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("exp_group", T.IntegerType()),
     ]
 )
+POSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("author_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]
+)
 
 
 class SchemaError(ValueError):

@@ -21,6 +21,7 @@ mode) or fold the per-batch updates (update mode).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +60,25 @@ def message_stream(folder: str, file_glob: str | None = None, max_files_per_trig
     return LogStream(folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str, bounded: bool = True) -> str:
+def run_to_end(
+    df: DataFrame,
+    state_dir: str,
+    name: str,
+    output_mode: str,
+    bounded: bool = True,
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> str:
     """Process everything available now, committing progress to ``state_dir/name``.
 
-    Returns the folder holding one partition of results per micro-batch.
+    Returns the folder holding one partition of results per micro-batch, each ``summarize`` of the
+    rows that the micro-batch gave.
     """
     checkpoint = os.path.join(state_dir, name, "checkpoint")
     out = os.path.join(state_dir, name, "batches")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out, ("batch_id",), bounded)
+        rows = summarize(batch).withColumn("batch_id", F.lit(batch_id))
+        write_partitions(rows, out, ("batch_id",), bounded)
 
     query = (
         df.writeStream.outputMode(output_mode)
@@ -81,7 +91,7 @@ def run_to_end(df: DataFrame, state_dir: str, name: str, output_mode: str, bound
     return out
 
 
-def _batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not exists(spark, out):
         return spark.createDataFrame([], full)
@@ -90,7 +100,7 @@ def _batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest micro-batch of a complete-mode query."""
-    rows = _batches(spark, out, schema)
+    rows = read_batches(spark, out, schema)
     newest = rows.agg(F.max("batch_id").alias("batch_id"))
     return rows.join(F.broadcast(newest), "batch_id").drop("batch_id")
 
@@ -191,7 +201,7 @@ def stream_first_seen_users(
     )
     # A micro-batch's updates grow with the users it touches, so they are rebalanced.
     out = run_to_end(firsts, state_dir, "first_seen", "update", bounded=False)
-    updates = _batches(spark, out, FIRST_SEEN_SCHEMA)
+    updates = read_batches(spark, out, FIRST_SEEN_SCHEMA)
     return updates.groupBy("user_id").agg(F.min("first_date").alias("first_date"))
 
 
