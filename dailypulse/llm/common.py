@@ -58,12 +58,12 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of its ``text`` column, or one row."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``SLICE_BYTES`` of a text column, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, ends = byte_view(batch.column("text"))
+        _, ends = byte_view(batch.column(column))
         start = 0
         while start < batch.num_rows:
             base = ends[start]
