@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from dailypulse.llm.common import id_and_text, map_texts, read_table, saved, tex
 
 TITLES = r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|г-н|г-жа)\b"
 KEY_PREFIXES = r"\b(?:AKIA|ASIA)"
-NAME_WORD = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
+CAPITAL = r"[^\W\d_a-zà-ÿа-я]"
+NAME_WORD = rf"{CAPITAL}(?:[^\W\d_]+|(?=['’]))(?:['’-]{CAPITAL}[^\W\d_]+)*"
 #: Entities: mail addresses, access keys, named secrets, IP addresses, payment cards, phone numbers
 #: and names after a title.
 ENTITIES = re.compile(
@@ -23,7 +25,8 @@ ENTITIES = re.compile(
     r"|(?P<label>\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[\w+/-]{8,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))"
-    r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?!\w))"
+    r"|(?P<phone>(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}"
+    r"|\+\d(?:[ .-]?\(?\d\)?){6,14})(?!\w))"
     rf"|(?P<title>(?:{TITLES}\.? )+)"
     rf"(?P<name>{NAME_WORD}(?: {NAME_WORD})?)"
 )
@@ -46,26 +49,48 @@ CLASSES = (
     "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
 )
 CLASS_OF = {letter: letters for letters in CLASSES for letter in letters}
+#: Blocks of other scripts and of accented letters, whose letters are replaced inside block and case.
+BLOCKS = ((0xC0, 0x250), (0x370, 0x400), (0x400, 0x530), (0x5D0, 0x5EB), (0x620, 0x64B), (0x3041, 0x30FB))
+BLOCKS += ((0x4E00, 0xA000), (0xAC00, 0xD7A4))
 HEX = "0123456789abcdef"
 
 
-def permuted(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of 0 .. size - 1: a Feistel network, repeated while outside."""
+@lru_cache(1 << 12)
+def class_of(letter: str) -> str | None:
+    """The characters that may stand for this one; none for what isn't a letter or a digit."""
+    if letter in CLASS_OF:
+        return CLASS_OF[letter]
+    for start, stop in BLOCKS:
+        if start <= ord(letter) < stop and letter.isalpha():
+            block = map(chr, range(start, stop))
+            return "".join(c for c in block if c.isalpha() and c.isupper() == letter.isupper())
+    return None
+
+
+def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 .. size - 1, or its inverse: a Feistel network, repeated while outside."""
     half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
     width = (2 * half + 7) // 8 + 1
     while True:
         left, right = value >> half, value & mask
-        for turn in range(6):
+        if back:
+            left, right = right, left
+        for turn in reversed(range(6)) if back else range(6):
             digest = hashlib.blake2b(
                 right.to_bytes(width, "little") + bytes([turn]), key=key, person=size.bit_length().to_bytes(2, "little")
             ).digest()
             left, right = right, left ^ (int.from_bytes(digest, "little") & mask)
-        value = left << half | right
+        value = right << half | left if back else left << half | right
         if value < size:
             return value
 
 
+def moved(value: int, size: int, key: bytes) -> int:
+    """The next value on a keyed cycle through 0 .. size - 1: one for one, and never the same."""
+    return permuted((permuted(value, size, key) + 1) % size, size, key, back=True)
+
+
 def rewritten(text: str, classes: list[str | None], key: bytes) -> str:
     """Replace the characters that have a class, all together, by others of their classes."""
     value, size = 0, 1
@@ -75,7 +100,7 @@ def rewritten(text: str, classes: list[str | None], key: bytes) -> str:
             size *= len(letters)
     if size == 1:
         return text
-    value = permuted(value, size, key)
+    value = moved(value, size, key)
     out = []
     for letter, letters in zip(reversed(text), reversed(classes), strict=True):
         if letters:
@@ -113,6 +138,11 @@ def canonical(kind: str, value: str) -> str:
     return value.lower() if kind == "email" else value
 
 
+def _last_class(word: str) -> str | None:
+    """None for a last letter that may carry the gender, as in most names of alphabets with vowels."""
+    return None if len(word) > 1 and word[-1] in CLASS_OF else class_of(word[-1])
+
+
 def surrogate(kind: str, value: str, secret: bytes) -> str:
     """The replacement of an entity, the same wherever and however it is written.
 
@@ -133,10 +163,10 @@ def surrogate(kind: str, value: str, secret: bytes) -> str:
         return "".join(next(digits) if c.isdigit() else c for c in value)
     if kind == "ip":
         number = int.from_bytes(bytes(int(part) for part in plain.split(".")), "big")
-        return ".".join(map(str, permuted(number, 1 << 32, key).to_bytes(4, "big")))
+        return ".".join(map(str, moved(number, 1 << 32, key).to_bytes(4, "big")))
     if kind == "name":
         return " ".join(
-            rewritten(word, [*map(CLASS_OF.get, word[:-1]), None], key) for word in plain.split(" ")
+            rewritten(word, [*map(class_of, word[:-1]), _last_class(word)], key) for word in plain.split(" ")
         )
     classes = [CLASS_OF.get(c) for c in plain]
     if kind == "secret" and set(plain) <= set(HEX):
@@ -249,8 +279,11 @@ def replace_private_data(
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The session's ``spark.dailypulse.surrogateSecret``; without it, a fixed one for trials."""
-    return spark.conf.get("spark.dailypulse.surrogateSecret", "trial")
+    """The session's ``spark.dailypulse.surrogateSecret``; a local session may do without for trials."""
+    secret = spark.conf.get("spark.dailypulse.surrogateSecret", None)
+    if not secret and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.dailypulse.surrogateSecret: surrogates under a known key can be undone")
+    return secret or "trial"
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

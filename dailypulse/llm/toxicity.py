@@ -32,7 +32,9 @@ WORDS = re.compile(r"[^\W\d_]+|[.!?;\n]")
 #: French and Spanish.
 NEGATION = "not never no nobody isn't nicht kein keine nie ne pas jamais aucun ni nunca jamás"
 REPORT = "said says wrote called claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
-TARGET = "you your he she they him her them du dich ihr euch er sie tu toi vous il elle tú ustedes él ella"
+TARGET = (
+    "you your yourself he she they him her them du dich ihr euch er sie tu toi te vous il elle tú ustedes él ella"
+)
 THREAT = "kill hurt destroy shoot stab töten umbringen verletzen tuer blesser frapper matar herir golpear"
 GRAMMAR_WORDS = {
     word: symbol
@@ -69,6 +71,7 @@ def scope(opener: str, words: int, rewrite: dict[str, str]) -> Transducer:
 #: Applied in this order, each to the output of the one before.
 GRAMMAR = (
     scope("target", 4, {"insult": "aimed insult", "threat": "aimed threat"}),
+    scope("threat", 2, {"target": "aimed threat"}),  # whom it is aimed at may also follow
     scope("negation", 3, {s: "denied" for s in ("insult", "aimed insult", "aimed threat")}),
     scope("report", 12, {s: "reported" for s in ("insult", "aimed insult", "aimed threat")}),
 )
