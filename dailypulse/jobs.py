@@ -24,8 +24,11 @@ from dailypulse.operators import (
     approx,
     attribution,
     audience,
+    communities,
     daily,
+    deliveries,
     drivers,
+    forecast,
     history,
     quality,
     ranges,
@@ -174,6 +177,11 @@ def experiment_readout(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return drivers.experiment_readout(feed, run_date(spark, as_of))
 
 
+def messenger_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = require_columns(read_messages(spark, data_dir), RECEIVER_COLUMN, "message_actions")
+    return communities.messenger_communities(messages)
+
+
 # --- changes, text and charts ------------------------------------------------
 
 
@@ -258,6 +266,10 @@ def user_return_scores(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return returning.user_return_scores(*_logs(spark, data_dir), run_date(spark, as_of))
 
 
+def kpi_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return forecast.kpi_forecast(*_logs(spark, data_dir), run_date(spark, as_of))
+
+
 # --- data quality and ingest -------------------------------------------------
 
 
@@ -279,6 +291,13 @@ def message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.message_actions_ingest(spark.read.parquet(table_path(spark, data_dir, "message_actions")), out)
 
 
+def clean_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, messages = _logs(spark, data_dir, True)
+    require_columns(feed, PROFILE_COLUMNS, "feed_actions")
+    require_columns(messages, PROFILE_COLUMNS | RECEIVER_COLUMN, "message_actions")
+    return deliveries.clean_activity_log(feed, messages)
+
+
 # --- approximate -------------------------------------------------------------
 
 
