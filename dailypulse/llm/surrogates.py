@@ -56,6 +56,8 @@ CLASS_OF = {letter: letters for letters in CLASSES for letter in letters}
 BLOCKS = ((0xC0, 0x250), (0x370, 0x400), (0x400, 0x530), (0x5D0, 0x5EB), (0x620, 0x64B), (0x3041, 0x30FB))
 BLOCKS += ((0x4E00, 0xA000), (0xAC00, 0xD7A4))
 HEX = "0123456789abcdef"
+#: The keyed permutation mixes numbers of at most so many bits whole.
+PIECE_BITS = 1000
 
 
 @lru_cache(1 << 12)
@@ -95,7 +97,22 @@ def moved(value: int, size: int, key: bytes) -> int:
 
 
 def rewritten(text: str, classes: list[str | None], key: bytes) -> str:
-    """Replace the characters that have a class, all together, by others of their classes."""
+    """Replace the characters that have a class, all together, by others of their classes.
+
+    What has more than 2 ** ``PIECE_BITS`` forms is replaced piece by piece.
+    """
+    begins, size = [0], 1
+    for at, letters in enumerate(classes):
+        if letters:
+            size *= len(letters)
+            if size >> PIECE_BITS:
+                begins.append(at)
+                size = len(letters)
+    ends = [*begins[1:], len(text)]
+    return "".join(_piece(text[a:b], classes[a:b], key) for a, b in zip(begins, ends, strict=True))
+
+
+def _piece(text: str, classes: list[str | None], key: bytes) -> str:
     value, size = 0, 1
     for letter, letters in zip(text, classes, strict=True):
         if letters:
@@ -135,7 +152,7 @@ def _digits(text: str, keep: int, key: bytes) -> str:
 def canonical(kind: str, value: str) -> str:
     """One form for all spellings of an entity."""
     if kind in ("card", "phone"):
-        return re.sub(r"\D", "", value)
+        return "".join(str(int(c)) for c in value if c.isdecimal())
     if kind == "ip":
         return ".".join(str(int(part)) for part in value.split("."))
     return value.lower() if kind == "email" else value
@@ -163,7 +180,8 @@ def surrogate(kind: str, value: str, secret: bytes) -> str:
         else:
             new = _digits(plain, max(len(plain) - 10, 0), key)
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in value)
+        # Digits of other scripts stay in their script.
+        return "".join(chr(ord(c) - int(c) + int(next(digits))) if c.isdecimal() else c for c in value)
     if kind == "ip":
         number = int.from_bytes(bytes(int(part) for part in plain.split(".")), "big")
         return ".".join(map(str, moved(number, 1 << 32, key).to_bytes(4, "big")))

@@ -43,6 +43,24 @@ def test_phone_numbers_keep_their_form(phone):
     ]
 
 
+@pytest.mark.parametrize("number", ["021-345-6789", "4012 8888 8888 1881"])
+def test_numbers_keep_the_digits_of_their_script(number):
+    # Made-up numbers, once in ASCII and once in Arabic-Indic digits.
+    arabic = str.maketrans("0123456789", "٠١٢٣٤٥٦٧٨٩")
+    text, found = replace_entities(f"{number} / {number.translate(arabic)}", b"key")
+    plain, other = text.split(" / ")
+    assert plain != number and other == plain.translate(arabic)
+    assert len(found) == 2 and found[0] == found[1]
+
+
+def test_very_long_secrets_change_throughout():
+    # A made-up secret.
+    value = "aB3x" * 5000
+    new = surrogate("secret", value, b"key")
+    assert len(new) == len(value)
+    assert all(new[i : i + 50] != value[i : i + 50] for i in range(0, len(value), 50))
+
+
 @pytest.mark.parametrize(("master", "fixed"), [("local[4]", True), ("spark://host:7077", False), ("yarn", False)])
 def test_a_session_without_a_secret_keeps_one(master, fixed):
     def session(**settings):
