@@ -67,7 +67,7 @@ def run_date(spark: SparkSession, as_of=None) -> dt.date:
 # Raised by hand when stored reports or the state of streams change in form or meaning,
 # so that neither resumes from what an older version left.
 REPORTS_VERSION = 2
-STREAMS_VERSION = 2
+STREAMS_VERSION = 3
 
 
 def report_store(spark: SparkSession, data_dir: str) -> str:

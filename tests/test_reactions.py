@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -78,3 +79,17 @@ def test_late_rows_count_and_old_posts_are_forgotten(spark, tmp_path):
     state = spark.read.format("statestore").option("joinSide", "left")
     kept = state.load(f"{folders['state']}/first_reactions/checkpoint").select("value.post_id")
     assert {r.post_id for r in kept.distinct().collect()} == {4, 5}
+
+
+def test_many_actions_are_remembered_as_few_rows(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("feed", "posts", "state")}
+    at = ts("2024-01-01 12:00:00")
+    times = [at + dt.timedelta(minutes=n) for n in range(-500, 1500)]
+    rows = [{"user_id": 1, "post_id": 1, "action": "view", "time": t, "received_at": t} for t in times]
+    _land_rows(folders["feed"], "a.parquet", rows[::-1], FEED_TYPE)
+    _land_rows(folders["posts"], "a.parquet", [{"post_id": 1, "created_at": at}], POSTS_SCHEMA)
+    feed, posts = LogStream(folders["feed"], FEED_TYPE), LogStream(folders["posts"], POSTS_SCHEMA)
+    got = stream_first_reactions(spark, posts, feed, folders["state"]).collect()
+    assert [tuple(row) for row in got] == [(1, at, at, None)]
+    state = spark.read.format("statestore").option("joinSide", "right")
+    assert 0 < state.load(f"{folders['state']}/first_reactions/checkpoint").count() <= 2
