@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailypulse.functions.partitions import tasks_for
 from dailypulse.operators.history import NEW_USER_GAP_DAYS, active_days
 
 
@@ -52,15 +53,18 @@ def weekly_audience_flow(
 def user_sessions(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each user's sessions over both logs, split where no row came for more than 30 minutes.
 
-    Rows in one half of a clock hour are always in one session. They are combined before any
-    shuffle, so even an automated account is at most 48 rows a day when its gaps are looked for.
+    Rows in one half of a clock hour are always in one session. They are combined first, dealt by
+    user and day, so even an automated account is at most 48 rows a day when its gaps are looked for.
     """
+    tasks = tasks_for(feed, messages)
     rows = feed.select("user_id", "time", F.lit(1).alias("feed"), F.lit(0).alias("message")).unionByName(
         messages.select("user_id", "time", F.lit(0).alias("feed"), F.lit(1).alias("message"))
     )
     halves = (
         rows.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
-        .groupBy("user_id", F.to_date("time"), F.hour("time"), F.minute("time") >= 30)
+        .withColumn("date", F.to_date("time"))
+        .repartition(tasks, "user_id", "date")
+        .groupBy("user_id", "date", F.hour("time"), F.minute("time") >= 30)
         .agg(
             F.min("time").alias("first"),
             F.max("time").alias("last"),
@@ -68,6 +72,7 @@ def user_sessions(feed: DataFrame, messages: DataFrame) -> DataFrame:
             F.sum("message").alias("messages"),
         )
         .select("user_id", "first", "last", "feed_rows", "messages")
+        .repartition(tasks, "user_id")
     )
     by_user = Window.partitionBy("user_id").orderBy("first")
     gap = F.col("first") - F.lag("last").over(by_user)
