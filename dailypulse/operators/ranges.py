@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions.columns import event_date
+from dailypulse.functions.partitions import tasks_for
 from dailypulse.sources.store import materialize
 
 DIMENSIONS = ("os", "source")
@@ -22,14 +23,18 @@ def return_gaps(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """``dimension, segment, date, previous, users``: users active on ``date`` and last on ``previous``.
 
     ``previous`` is null for a first active day. Dimension ``all`` has every user; in the others
-    only rows of the segment count, and null is a segment too.
+    only rows of the segment count, and null is a segment too. Repeated rows are dropped by user and
+    date first, so a user's rows meet only when they are at most a few a day.
     """
+    tasks = tasks_for(feed, messages)
     columns = ["user_id", event_date().alias("date"), *DIMENSIONS]
     days = (
         feed.select(columns)
         .unionByName(messages.select(columns))
         .where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+        .repartition(tasks, "user_id", "date")
         .distinct()
+        .repartition(tasks, "user_id")
     )
     views = [("all", F.lit(None).cast("string")), *[(name, F.col(name)) for name in DIMENSIONS]]
     segments = F.array(

@@ -6,10 +6,11 @@ import pytest
 
 from dailypulse.functions import partitions
 from dailypulse.operators.audience import user_sessions
+from dailypulse.operators.ranges import return_gaps
 from dailypulse.sources.logs import read_feed, read_messages
 
 
-@pytest.mark.parametrize("query", [user_sessions])
+@pytest.mark.parametrize("query", [user_sessions, return_gaps])
 def test_more_rows_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, capsys, query):
     monkeypatch.setattr(partitions, "TASK_ROWS", 100)
     feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
