@@ -13,7 +13,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailypulse.llm.common import read_table, saved, text_slices
@@ -23,6 +24,9 @@ from dailypulse.sources.store import checkpoint_dir
 RUN_WORDS = 6
 #: Pages whose words are sorted together; their runs are then matched with those of all others.
 ARRAY_PAGES = 1000
+#: A block that stands in this share of a host's articles, and in this many at least, is a notice.
+NOTICE_SHARE = 0.9
+NOTICE_ARTICLES = 10
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -117,11 +121,13 @@ def read_page(source: str) -> Page:
     return page
 
 
-def suffix_array(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(
+    words: np.ndarray, length: int, left: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in the order of their first ``length`` words or more, and each one's rank.
 
     Suffixes that agree on these words share a rank. Ranks of twice as many words come from
-    pairs of ranks.
+    pairs of ranks. With ``left``, each suffix ends after so many words.
     """
     rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
     order = np.argsort(rank, kind="stable")
@@ -129,10 +135,16 @@ def suffix_array(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     while known < length:
         step = min(known, length - known)
         after = np.append(rank[step:], np.full(min(step, len(rank)), -1))
-        order = np.lexsort((after, rank))
-        changed = np.append(False, (np.diff(rank[order]) != 0) | (np.diff(after[order]) != 0))
+        if left is not None:
+            after[left <= step] = -1
+        pair = rank * (len(rank) + 1) + after + 1
+        order = np.argsort(pair)
+        changed = np.append(False, np.diff(pair[order]) != 0)
+        settled = rank.max(initial=0) == changed.sum()  # more words tell no more suffixes apart
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(changed)
+        if settled:
+            break
         known += step
     return order, rank
 
@@ -172,6 +184,39 @@ def word_runs(host: str, pages: list[dict]) -> Iterator[tuple[bytes, bytes, byte
         )
 
 
+def equal_blocks(blocks: list[str]) -> list[int]:
+    """A number for each block, the same for blocks of equal words, from the array of their suffixes."""
+    words = pc.split_pattern(pa.array(blocks, pa.string()), " ")
+    sizes = pc.list_value_length(words).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    stream = words.flatten().dictionary_encode().indices.to_numpy()
+    left = np.repeat(ends, sizes) - np.arange(len(stream))
+    _, rank = suffix_array(stream, int(sizes.max()), left)
+    return rank[ends - sizes].tolist()
+
+
+def article_blocks(hosts: list[str], texts: list[str]) -> set[tuple[str, bytes, bytes]]:
+    """Host, headline and block for the blocks of ``RUN_WORDS`` words or more in these articles.
+
+    The headline is an article's first block. An empty block stands for the article itself.
+    """
+    articles = [(host, text.split("\n\n")) for host, text in zip(hosts, texts, strict=True) if text]
+    if not articles:
+        return set()
+    blocks = [block for _, own in articles for block in own]
+    numbers = equal_blocks(blocks)
+    different = dict(zip(numbers, blocks, strict=True))
+    digests = {n: hashlib.md5(block.encode()).digest() for n, block in different.items()}
+    long = {n for n, block in different.items() if block.count(" ") >= RUN_WORDS - 1}
+    found, at = set(), 0
+    for host, own in articles:
+        headline = digests[numbers[at]]
+        found.add((host, headline, b""))
+        found.update((host, headline, digests[n]) for n in numbers[at : at + len(own)] if n in long)
+        at += len(own)
+    return found
+
+
 def without_runs(blocks: list[str], starts: list[int]) -> str:
     """The blocks' words that no run from one of these places covers."""
     covered = {at + i for at in starts for i in range(RUN_WORDS)}
@@ -188,14 +233,17 @@ def without_runs(blocks: list[str], starts: list[int]) -> str:
 def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, ``text`` and its length ``n_chars`` for every row of page_id, url and html.
 
-    Blocks inside ``article`` or ``main`` are the text, even where pages share them, without the
-    menus, forms, adverts and the like inside. On pages without such an element, what markup
-    doesn't tell is the text, less the runs of words that also stand on other pages of the host.
+    Blocks inside ``article`` or ``main`` are the text, without the menus, forms, adverts and the
+    like inside. Articles may share passages, but a block that nearly all articles of a host have is
+    a notice and left out. Articles with the same headline count as one there, so versions of an
+    article keep their text. On pages without such an element, what markup doesn't tell is the text,
+    less the runs of words that also stand on other pages of the host.
     Pages of a host with equal blocks count as one, so a page found twice keeps its text.
     Null pages and pages without text give an empty text; rows that repeat are returned as often.
 
-    The blocks are written to the session's checkpoint folder once. Only hosts that have a page
-    without an article are searched for runs, which are matched over all pages of the host.
+    The blocks are written to the session's checkpoint folder once. All articles are searched for
+    equal blocks, and hosts that have a page without an article for runs. Both are then matched over
+    all pages of the host.
     """
     kinds = ("article", "boilerplate", "unclear")
 
@@ -213,6 +261,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
             columns += [pa.array([getattr(p, k) for p in read], pa.list_(pa.string())) for k in kinds[1:]]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "page", "text", *kinds[1:]])
 
+    def in_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = article_blocks(part.column("host").to_pylist(), part.column("text").to_pylist())
+            if found:
+                columns = zip(*found, strict=True)
+                types = (pa.string(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                    ["host", "headline", "block"],
+                )
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.struct([("page", pa.binary()), ("at", pa.int32())])
         types = [pa.binary()] * 3 + [pa.list_(place)]
@@ -239,6 +298,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     spark = pages.sparkSession
     folder = f"{checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}"
+    frequent = f"{checkpoint_dir(spark)}/page-blocks-{uuid.uuid4().hex}"
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1))
     blocks = "text string, boilerplate array<string>, unclear array<string>"
     (
@@ -247,6 +307,28 @@ def main_texts(pages: DataFrame) -> DataFrame:
         .write.parquet(folder)
     )
     read = spark.read.parquet(folder)
+    articles = read.where("text is not null").select("page_id", "url", "host", "text")
+    (
+        articles.select("host", "text")
+        .mapInArrow(in_articles, "host string, headline binary, block binary")
+        .groupBy("host", "block")
+        .agg(F.count_distinct("headline").alias("articles"))
+        .where(F.col("articles") >= NOTICE_ARTICLES)
+        .write.parquet(frequent)
+    )
+    # The empty block counts all articles of a host, so no other count is higher.
+    notices = (
+        spark.read.parquet(frequent)
+        .withColumn("all", F.max("articles").over(Window.partitionBy("host")))
+        .where((F.col("articles") >= NOTICE_SHARE * F.col("all")) & (F.length("block") > 0))
+        .groupBy("host")
+        .agg(F.collect_set("block").alias("notices"))
+    )
+    own = F.filter(
+        F.split("text", "\n\n"), lambda block: ~F.array_contains("notices", F.unhex(F.md5(block)))
+    )
+    text = F.when(F.isnull("notices"), F.col("text")).otherwise(F.array_join(own, "\n\n"))
+    marked = articles.join(notices, "host", "left").select("page_id", "url", text.alias("text"))
     plain = read.where("text is null")
     searched = plain.where("size(unclear) > 0").select("host").distinct()
     found = saved(
@@ -270,8 +352,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         .select("page_id", "url", "unclear", "starts")
         .mapInArrow(cut, "page_id long, url string, text string")
     )
-    texts = read.where("text is not null").select("page_id", "url", "text").unionByName(rest)
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return marked.unionByName(rest).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

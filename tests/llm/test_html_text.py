@@ -7,7 +7,7 @@ import random
 import pytest
 
 from dailypulse.llm import html_text
-from dailypulse.llm.html_text import RUN_WORDS, main_texts, read_page
+from dailypulse.llm.html_text import RUN_WORDS, equal_blocks, main_texts, read_page
 
 KEPT = {
     "<p>a</p><ul class='comments'><li>x<ul><li>y</ul></ul><p>b": "a\n\nb",
@@ -64,3 +64,36 @@ def test_pages_without_an_article_lose_what_other_pages_have(spark, monkeypatch)
             kept += [" ".join(own)] if own else []
         assert got[i] == ("\n\n".join(kept), len("\n\n".join(kept))), i
     assert got[100] == got[101] == ("", 0)
+
+
+def test_equal_blocks_share_a_number():
+    rng = random.Random(3)
+    blocks = [" ".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(400)]
+    numbers = equal_blocks(blocks)
+    assert len(set(zip(numbers, blocks, strict=True))) == len(set(numbers)) == len(set(blocks))
+
+
+def test_articles_lose_only_blocks_that_nearly_all_articles_of_the_host_have(spark):
+    notice = "Read all our news first and get the daily letter"  # made up for the test, like all pages here
+    shared = "This passage is quoted by half of the articles here"
+    step = "In short"
+
+    def row(number, host, headline, *blocks):
+        body = "".join(f"<p>{block}</p>" for block in blocks)
+        return number, f"http://{host}.example/{number}", f"<article><h1>{headline}</h1>{body}</article>"
+
+    rows, want = [], {}
+    for i in range(20):
+        own = [f"Only article {i} has this", step, *([shared] if i % 2 else [])]
+        # One of the articles lacks the notice; few articles say little, and versions of one say nothing.
+        rows.append(row(i, "many", f"Title {i}", *own, *([notice] if i else [])))
+        rows.append(row(100 + i, f"few{i // 9}", f"Title {i}", *own, notice))
+        rows.append(row(200 + i, "versions", "One title", notice, f"Version {i}"))
+        want[i] = "\n\n".join([f"Title {i}", *own])
+        want[100 + i] = "\n\n".join([f"Title {i}", *own, notice])
+        want[200 + i] = f"One title\n\n{notice}\n\nVersion {i}"
+    rows += rows[:2]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = main_texts(pages).collect()
+    assert len(got) == len(rows) and {r.page_id: r.text for r in got} == want
+    assert all(r.n_chars == len(r.text) for r in got)
